@@ -87,4 +87,5 @@ def write_table(
     else:
         writer = out.write
     writer.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The known schema lets an empty table (no data files) read back too.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
