@@ -146,6 +146,12 @@ def latest_month(df: DataFrame) -> Column:
     return df.select(F.max("period")).scalar()
 
 
+def with_anchor(df: DataFrame) -> DataFrame:
+    """``df`` with column ``anchor``, its latest period, evaluated once as a
+    scalar subquery rather than once per reference."""
+    return df.withColumn("anchor", latest_month(df))
+
+
 def latest_period(cube: DataFrame) -> DataFrame:
     """Year, month and first day of the latest month; all null when empty."""
     return cube.agg(F.max("period").alias("period")).select(
@@ -166,14 +172,14 @@ def comparison_periods(cube: DataFrame) -> DataFrame:
 
 def period_slices(facts: DataFrame) -> DataFrame:
     """Fact rows of the latest month and its two comparison months, tagged."""
-    latest = latest_month(facts)
+    latest = F.col("anchor")
     slice_ = (
         F.when(F.col("period") == latest, F.lit("latest"))
         .when(F.col("period") == F.add_months(latest, -12), F.lit("prev_year"))
         .when(F.col("period") == F.add_months(latest, -1), F.lit("prev_month"))
     )
     return (
-        facts.select("*", slice_.alias("slice"))
+        with_anchor(facts).select("*", slice_.alias("slice"))
         .filter(F.col("slice").isNotNull())
         .select(
             "slice", "upload_id", "row_num", "period", "category", "subcategory",

@@ -54,8 +54,7 @@ def growth_history(cube: DataFrame, key: str) -> DataFrame:
 
 def growth_latest(cube: DataFrame, key: str) -> DataFrame:
     """``<key>, yoy_pct, mom_pct`` for the latest month of the cube."""
-    latest = latest_month(cube)
-    return growth_history(cube, key).filter(F.col("period") == latest).drop("period")
+    return growth_history(cube, key).filter(F.col("period") == latest_month(cube)).drop("period")
 
 
 def _leaders(long: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillscope import labels
 from tillscope.functions import fixed_decimals, kpi_growth_pct, rupiah
+from tillscope.operators.facts import with_anchor
 
 ROLES = ("L", "Y", "M")
 
@@ -91,9 +92,13 @@ def latest_kpis(cube: DataFrame) -> DataFrame:
 
     One row per KPI even for an empty cube (zeros, null period).
     """
-    latest = cube.select(F.max("period")).scalar()
-    target = {"L": latest, "Y": F.add_months(latest, -12), "M": F.add_months(latest, -1)}
-    sums = cube.agg(
+    anchored = with_anchor(cube)
+    target = {
+        "L": F.col("anchor"),
+        "Y": F.add_months("anchor", -12),
+        "M": F.add_months("anchor", -1),
+    }
+    sums = anchored.agg(
         F.max("period").alias("period"),
         *_segment_sums(lambda role: F.col("period") == target[role]),
     )
@@ -133,15 +138,14 @@ def kpi_history(cube: DataFrame) -> DataFrame:
 
 def classification_share(cube: DataFrame) -> DataFrame:
     """Latest-month turnover of the two reported classes and their shares."""
-    latest = cube.select(F.max("period")).scalar()
     six = F.col("category").isin(list(labels.ALL_CATEGORIES))
-    now = (F.col("period") == latest) & six
+    now = (F.col("period") == F.col("anchor")) & six
 
     def total(cls: str) -> Column:
         hit = F.coalesce(now & (F.col("classification") == cls), F.lit(False))
         return F.coalesce(F.sum(F.when(hit, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
 
-    sums = cube.agg(
+    sums = with_anchor(cube).agg(
         total(labels.PRIMARY_CLASS).alias("primary_total"),
         total(labels.OTHER_CLASS).alias("other_total"),
     )
