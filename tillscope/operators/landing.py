@@ -24,6 +24,12 @@ from pyspark.sql import functions as F
 from tillscope import labels
 from tillscope.functions.text import normalized_name
 
+FACT_SCHEMA = (
+    "upload_id bigint, row_num int, year int, month int, period date, year_month string, "
+    "category string, subcategory string, classification string, amount decimal(18,2), "
+    "quantity decimal(18,2), outlet_code string, product_name string"
+)
+
 FACT_COLUMNS = (
     "upload_id", "row_num", "year", "month", "period", "year_month", "category",
     "subcategory", "classification", "amount", "quantity", "outlet_code", "product_name",
@@ -108,6 +114,30 @@ def upload_verdicts(
     Columns: ``upload_id, file_name, uploaded_at, accepted, reason,
     missing_columns, rows_in, null_key, excluded, bad_date, rows_kept``.
     """
+    stats = upload_row_stats(scan_lines, excluded)
+    return verdicts_from_stats(files, workbook_rows, stats, required)
+
+
+def merge_row_stats(stats: DataFrame) -> DataFrame:
+    """Combine partial row statistics of the same upload (e.g. from several
+    stream batches) into one row per upload."""
+    return stats.groupBy("upload_id").agg(
+        F.sum("rows_in").alias("rows_in"),
+        F.sum("null_key").alias("null_key"),
+        F.sum("excluded").alias("excluded"),
+        F.sum("bad_date").alias("bad_date"),
+        F.max("null_year_month").alias("null_year_month"),
+    )
+
+
+def verdicts_from_stats(
+    files: DataFrame,
+    workbook_rows: DataFrame,
+    stats: DataFrame,
+    required: Sequence[str] = labels.REQUIRED_COLUMNS,
+) -> DataFrame:
+    """Upload verdicts from the header rows and per-upload row statistics
+    (:func:`upload_row_stats`, one row per upload)."""
     wanted = F.array(*[F.lit(c) for c in required])
     missing = F.when(F.col("names").isNull(), wanted).otherwise(
         F.filter(wanted, lambda c: ~F.array_contains(F.col("names"), c))
@@ -119,7 +149,7 @@ def upload_verdicts(
     return (
         files.select("upload_id", "file_name", "uploaded_at")
         .join(header_names(workbook_rows), "upload_id", "left")
-        .join(upload_row_stats(scan_lines, excluded), "upload_id", "left")
+        .join(stats, "upload_id", "left")
         .select(
             "upload_id", "file_name", "uploaded_at", "null_year_month",
             missing.alias("missing_columns"),

@@ -507,6 +507,7 @@ KPI_COMBINED_SQL = _W + _kpi_final_sql(_kpi_table_sql("combined"), False)
 
 _ALL_KPIS = " UNION ALL ".join(_kpi_table_sql(n) for n in _SEGMENT_PREDICATES_SQL)
 _LATEST_KPIS = _kpi_final_sql(_ALL_KPIS, True)
+LATEST_KPIS_SQL = _W + _LATEST_KPIS
 
 FILTERED_KPIS_SQL = (
     _W
