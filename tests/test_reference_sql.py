@@ -10,11 +10,11 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_matches_sql
-from tillscope.plans import facts, wide_sheets
+from tillscope.plans import facts, streams, wide_sheets
 
 
 def _jobs():
-    for module in (facts, wide_sheets):
+    for module in (facts, wide_sheets, streams):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[: -len("_SQL")].lower()

@@ -202,6 +202,11 @@ def classification_share(spark: SparkSession, root: str) -> DataFrame:
     return kpi.classification_share(cube(spark, root))
 
 
+def latest_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The four headline KPIs of the latest month as one table."""
+    return kpi.latest_kpis(cube(spark, root))
+
+
 def kpi_history(spark: SparkSession, root: str) -> DataFrame:
     """The four KPIs for every month of the history."""
     return kpi.kpi_history(cube(spark, root))
