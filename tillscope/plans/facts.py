@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import labels, storage
-from tillscope.operators import compare, facts, growth, kpi, landing, trends, uploads
+from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
 
@@ -287,6 +287,25 @@ def rebase_subcategory(spark: SparkSession, root: str) -> DataFrame:
     return trends.rebase_subcategory(monthly)
 
 
+# --- forecasts --------------------------------------------------------------
+
+FORECAST_HORIZON = 12
+BACKTEST_MONTHS = 6
+
+
+def forecast_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per category for the next twelve months, with a 95 % band."""
+    monthly = trends.monthly_by(cube(spark, root), "category")
+    return forecast.forecast_monthly(monthly, "category", FORECAST_HORIZON)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the turnover forecast on the last six months of history,
+    against repeating the last known month."""
+    monthly = trends.monthly_by(cube(spark, root), "category")
+    return forecast.backtest(monthly, "category", BACKTEST_MONTHS)
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _SPACE = (
