@@ -118,6 +118,76 @@ def upload_verdicts(
     return verdicts_from_stats(files, workbook_rows, stats, required)
 
 
+# Row classes of the per-upload summary: landed, or the first rule that drops it.
+LANDS, NULL_KEY, EXCLUDED, BAD_DATE, NULL_YEAR_MONTH = 0, 1, 2, 3, 4
+
+
+def upload_summary(
+    scan_lines: DataFrame, excluded: Sequence[str] = labels.EXCLUDED_SUBCATEGORIES
+) -> DataFrame:
+    """One pass over the first-sheet rows serving both the verdicts and the cube.
+
+    Rows are summed per upload, row class and - for landed rows only - month,
+    category, subcategory and classification: ``upload_id, row_class, period,
+    category, subcategory, classification, amount, quantity, n_rows,
+    null_amounts``.  Dropped rows collapse into one group per upload and class,
+    so the summary is far smaller than the rows while every count survives.
+    """
+    r = _row_rules(excluded)
+    row_class = (
+        F.when(r["null_key"], F.lit(NULL_KEY))
+        .when(r["excluded"], F.lit(EXCLUDED))
+        .when(r["kept"] & r["null_year_month"], F.lit(NULL_YEAR_MONTH))
+        .when(r["bad_date"], F.lit(BAD_DATE))
+        .otherwise(F.lit(LANDS))
+    )
+    lands = F.col("row_class") == LANDS
+
+    def landed(c: str) -> Column:
+        return F.when(lands, F.col(c))
+
+    year = landed("tahun").cast("int")
+    month = landed("bulan").cast("int")
+    return (
+        scan_lines.withColumn("row_class", row_class)
+        .groupBy(
+            "upload_id",
+            "row_class",
+            F.make_date(year, month, F.lit(1)).alias("period"),
+            landed("kategori").alias("category"),
+            landed("subkategori").alias("subcategory"),
+            landed("klasifikasi").alias("classification"),
+        )
+        .agg(
+            F.sum("total_expenditure").alias("amount"),
+            F.sum("total_quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("total_expenditure").isNull()).alias("null_amounts"),
+        )
+    )
+
+
+def summary_stats(summary: DataFrame) -> DataFrame:
+    """Per-upload row statistics (as :func:`upload_row_stats`) from the summary."""
+    cls = F.col("row_class")
+
+    def rows_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("n_rows")).otherwise(F.lit(0))).cast("long")
+
+    return summary.groupBy("upload_id").agg(
+        F.sum("n_rows").cast("long").alias("rows_in"),
+        rows_where(cls == NULL_KEY).alias("null_key"),
+        rows_where(cls == EXCLUDED).alias("excluded"),
+        rows_where(cls.isin(BAD_DATE, NULL_YEAR_MONTH)).alias("bad_date"),
+        F.max(cls == NULL_YEAR_MONTH).alias("null_year_month"),
+    )
+
+
+def summary_cube(summary: DataFrame) -> DataFrame:
+    """The landed part of the summary, per upload and cube key."""
+    return summary.filter(F.col("row_class") == LANDS).drop("row_class")
+
+
 def merge_row_stats(stats: DataFrame) -> DataFrame:
     """Combine partial row statistics of the same upload (e.g. from several
     stream batches) into one row per upload."""

@@ -17,6 +17,7 @@ from tillscope import labels, storage
 from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
+from tillscope.sources.tables import table_path
 
 # Upload-id sets up to this many rows (about 16 bytes each) are broadcast.
 MAX_BROADCAST_UPLOADS = 2_000_000
@@ -27,10 +28,40 @@ FILTER_CLASSES = (labels.PRIMARY_CLASS, labels.OTHER_CLASS, None)
 
 
 # --- shared pieces ----------------------------------------------------------
+#
+# Derived tables live under the shared folder and are rebuilt only when one of
+# the landed tables they read changes, so every report reuses the one pass over
+# the fact rows.
+
+FACT_INPUTS = ("scan_lines", "workbook_rows", "workbook_files")
+
+
+def _inputs(root: str) -> list[str]:
+    return [table_path(root, name) for name in FACT_INPUTS]
+
+
+def _derived(spark: SparkSession, root: str, name: str, build, **layout) -> DataFrame:
+    path = f"{storage.table_root(spark, root)}/{name}"
+    return storage.derived_table(spark, path, _inputs(root), build, **layout)
+
+
+def summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-upload summary of the first-sheet rows: the only full pass over them
+    that the reports need."""
+    return _derived(
+        spark, root, "upload_summary",
+        lambda: landing.upload_summary(read_landed(spark, root).scan_lines),
+    )
+
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
-    t = read_landed(spark, root)
-    return landing.upload_verdicts(t.files, t.scan_lines, t.workbook_rows)
+    """Verdict, reason and row counts of every upload."""
+    def build() -> DataFrame:
+        t = read_landed(spark, root)
+        stats = landing.summary_stats(summary(spark, root))
+        return landing.verdicts_from_stats(t.files, t.workbook_rows, stats)
+
+    return _derived(spark, root, "upload_verdicts", build)
 
 
 def _accepted_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +79,20 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Row-level current facts (not written)."""
-    return landing.land_sales_facts(_clean(spark, root), _current_ids(spark, root))
+    """Row-level current facts: the latest accepted upload of every file name."""
+    def build() -> DataFrame:
+        return landing.land_sales_facts(_clean(spark, root), _current_ids(spark, root))
+
+    return _derived(spark, root, "current_facts", build, partition_by="period")
 
 
 def cube(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly cube of the current facts, materialised once per call."""
-    per_upload = facts.upload_cube(_clean(spark, root))
-    return storage.materialize(facts.monthly_fact_cube(per_upload, _current_ids(spark, root)))
+    """The monthly cube of the current facts."""
+    def build() -> DataFrame:
+        per_upload = landing.summary_cube(summary(spark, root))
+        return facts.monthly_fact_cube(per_upload, _current_ids(spark, root))
+
+    return _derived(spark, root, "monthly_fact_cube", build, partition_by="period")
 
 
 def _fact_categories(spark: SparkSession, root: str) -> list[str]:
@@ -68,21 +105,19 @@ def _fact_categories(spark: SparkSession, root: str) -> list[str]:
 def land_sales_facts(spark: SparkSession, root: str) -> DataFrame:
     """Validate and clean every upload's rows into the facts table (partitioned
     by period) and record rejected uploads in a quarantine table."""
-    out = storage.table_root(spark, root)
-    v = storage.materialize(verdicts(spark, root))
-    storage.write_table(landing.reject_uploads(v), f"{out}/rejected_uploads")
-    accepted = storage.bounded_broadcast(v.filter("accepted").select("upload_id"),
-                                         MAX_BROADCAST_UPLOADS)
-    landed = landing.land_sales_facts(_clean(spark, root), accepted)
-    return storage.write_table(landed, f"{out}/sales_facts", partition_by="period").select(
-        *landing.FACT_COLUMNS
-    )
+    reject_uploads(spark, root)
+
+    def build() -> DataFrame:
+        return landing.land_sales_facts(_clean(spark, root), _accepted_ids(spark, root))
+
+    return _derived(spark, root, "sales_facts", build, partition_by="period")
 
 
 def reject_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Rejected uploads with reason and missing columns, written as a quarantine table."""
-    path = f"{storage.table_root(spark, root)}/rejected_uploads"
-    return storage.write_table(landing.reject_uploads(verdicts(spark, root)), path)
+    return _derived(
+        spark, root, "rejected_uploads", lambda: landing.reject_uploads(verdicts(spark, root))
+    )
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +137,9 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The current facts, written partitioned by period."""
-    path = f"{storage.table_root(spark, root)}/current_facts"
-    return storage.write_table(current_facts(spark, root), path, partition_by="period").select(
-        *landing.FACT_COLUMNS
-    )
+    """The current facts table: each file name's latest accepted upload, partitioned
+    by period; rebuilt only when the landed tables change."""
+    return current_facts(spark, root)
 
 
 def dedupe_identical_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -117,11 +150,8 @@ def dedupe_identical_uploads(spark: SparkSession, root: str) -> DataFrame:
 # --- facets and filter -------------------------------------------------------
 
 def monthly_fact_cube(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly cube of the current facts, written partitioned by period."""
-    path = f"{storage.table_root(spark, root)}/monthly_fact_cube"
-    return storage.write_table(cube(spark, root), path, partition_by="period").select(
-        *facts.CUBE_KEYS, "amount", "quantity", "n_rows", "null_amounts"
-    )
+    """The monthly cube of the current facts, a table partitioned by period."""
+    return cube(spark, root)
 
 
 def year_bounds(spark: SparkSession, root: str) -> DataFrame:

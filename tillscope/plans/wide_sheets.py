@@ -9,6 +9,7 @@ from tillscope import labels, storage
 from tillscope.operators import compare, diagnostics, index, sheets
 from tillscope.plans.sql import WIDE_CELLS_CTES, period_of, with_index
 from tillscope.sources import read_landed
+from tillscope.sources.tables import table_path
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
@@ -16,8 +17,19 @@ def _cells(spark: SparkSession, root: str) -> DataFrame:
     return sheets.wide_sheet_cells(t.files, t.workbook_rows)
 
 
+SHEET_INPUTS = ("workbook_rows", "workbook_files")
+
+
 def _cmp(spark: SparkSession, root: str) -> DataFrame:
-    return index.compare_indices(_cells(spark, root), labels.DEFAULT_BASE_YEAR)
+    """The index comparison table, clustered by upload; rebuilt only when the raw
+    rows or the registry change, and shared by every analysis below."""
+    path = f"{storage.table_root(spark, root)}/index_comparison"
+    inputs = [table_path(root, name) for name in SHEET_INPUTS]
+    return storage.derived_table(
+        spark, path, inputs,
+        lambda: index.compare_indices(_cells(spark, root), labels.DEFAULT_BASE_YEAR),
+        cluster_by=("upload_id",),
+    )
 
 
 def _groups(spark: SparkSession, root: str) -> list[str]:
@@ -144,8 +156,7 @@ FROM bench_long"""
 
 def compare_indices(spark: SparkSession, root: str) -> DataFrame:
     """The index comparison of every upload, written as a table clustered by upload."""
-    path = f"{storage.table_root(spark, root)}/index_comparison"
-    return storage.write_table(_cmp(spark, root), path, cluster_by=("upload_id",))
+    return _cmp(spark, root)
 
 
 COMPARE_INDICES_SQL = with_index() + "\nSELECT * FROM cmp"

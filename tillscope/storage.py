@@ -9,11 +9,13 @@ fresh temporary folder.
 from __future__ import annotations
 
 import hashlib
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -96,3 +98,57 @@ def write_table(
     writer.mode("overwrite").parquet(path)
     # The known schema lets an empty table (no data files) read back too.
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths``: names, sizes and modification times.
+
+    Listed with the ``binaryFile`` source without reading file contents.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", "modificationTime")
+        .orderBy("path")
+        .collect()
+    )
+    text = "\n".join(f"{r.path}|{r.length}|{r.modificationTime.isoformat()}" for r in listing)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+
+
+def derived_table(
+    spark: SparkSession,
+    path: str,
+    inputs: list[str],
+    build,
+    partition_by: str | None = None,
+    cluster_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """A table derived from the files under ``inputs``, rebuilt only when they change.
+
+    ``build()`` returns the DataFrame to write at ``path``.  A marker written
+    after the table records the fingerprint of the inputs it was built from;
+    a missing or different marker (new files, or a crash between table and
+    marker) triggers a rebuild.  Jobs that share an intermediate, such as the
+    monthly cube behind every KPI, thereby compute it once per data change.
+    """
+    marker = f"{path}_source"
+    current = input_fingerprint(spark, inputs)
+    try:
+        stored = spark.read.json(marker).first()
+    except Exception as err:  # no marker yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = None
+    if stored is not None and stored["fingerprint"] == current:
+        schema = StructType.fromJson(json.loads(stored["schema"]))
+        columns = json.loads(stored["columns"])
+        return spark.read.schema(schema).parquet(path).select(*columns)
+    df = build()
+    table = write_table(df, path, partition_by=partition_by, cluster_by=cluster_by)
+    spark.createDataFrame(
+        [(current, df.schema.json(), json.dumps(df.columns))],
+        "fingerprint string, schema string, columns string",
+    ).coalesce(1).write.mode("overwrite").json(marker)
+    return table
