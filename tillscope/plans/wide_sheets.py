@@ -25,11 +25,13 @@ def _cmp(spark: SparkSession, root: str) -> DataFrame:
     rows or the registry change, and shared by every analysis below."""
     path = f"{storage.table_root(spark, root)}/index_comparison"
     inputs = [table_path(root, name) for name in SHEET_INPUTS]
-    return storage.derived_table(
-        spark, path, inputs,
-        lambda: index.compare_indices(_cells(spark, root), labels.DEFAULT_BASE_YEAR),
-        cluster_by=("upload_id",),
-    )
+    def build() -> DataFrame:
+        # The cell table feeds five branches (turnover, base means, benchmark
+        # rows, gaps, cells); staging it once avoids re-deriving it from the raw rows.
+        cells = storage.materialize(_cells(spark, root))
+        return index.compare_indices(cells, labels.DEFAULT_BASE_YEAR)
+
+    return storage.derived_table(spark, path, inputs, build, cluster_by=("upload_id",))
 
 
 def _groups(spark: SparkSession, root: str) -> list[str]:
