@@ -42,14 +42,12 @@ def fact_landing_stream(
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         overwrite_partitions(
             with_batch(landing.clean_rows(batch), batch_id), paths["staged"], ["batch_id"]
         )
         overwrite_partitions(
             with_batch(landing.upload_row_stats(batch), batch_id), paths["stats"], ["batch_id"]
         )
-        batch.unpersist()
         stats = landing.merge_row_stats(read_or_empty(spark, paths["stats"], STATS_SCHEMA))
         verdicts = landing.verdicts_from_stats(files, workbook_rows, stats)
         landing.reject_uploads(verdicts).write.mode("overwrite").parquet(paths["rejected"])

@@ -3,8 +3,9 @@ KPIs up to date from a stream of first-sheet rows.
 
 Per micro-batch:
 
-1. the batch's rows are summed per upload and cube key and written under
-   ``(period, batch_id)``, and its row statistics under ``batch_id``;
+1. the batch's rows are summed once per upload, row class and cube key; the
+   landed sums are written under ``(period, batch_id)`` and the row statistics
+   under ``batch_id``;
 2. the current uploads (latest accepted upload of each file name) are derived
    from the registry and the statistics of all batches;
 3. only the months the batch can change are rebuilt: its own months and every
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillscope import storage
 from tillscope.operators import facts, kpi, landing, trends, uploads
 from tillscope.streaming.facts import STATS_SCHEMA
 from tillscope.streaming.sinks import overwrite_partitions, read_or_empty, with_batch
@@ -74,8 +76,9 @@ def monthly_cube_stream(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        per_upload = facts.upload_cube(landing.clean_rows(batch)).select(
+        # One pass over the batch's rows; both tables below come from it.
+        summary = storage.materialize(landing.upload_summary(batch))
+        per_upload = landing.summary_cube(summary).select(
             "upload_id", *facts.CUBE_KEYS,
             F.col("amount").cast("decimal(28,2)").alias("amount"),
             F.col("quantity").cast("decimal(28,2)").alias("quantity"),
@@ -85,22 +88,21 @@ def monthly_cube_stream(
             with_batch(per_upload, batch_id), paths["upload_cube"], ["period", "batch_id"]
         )
         overwrite_partitions(
-            with_batch(landing.upload_row_stats(batch), batch_id), paths["stats"], ["batch_id"]
+            with_batch(landing.summary_stats(summary), batch_id), paths["stats"], ["batch_id"]
         )
-        batch_uploads = batch.select("upload_id").distinct()
-        batch.unpersist()
+        batch_uploads = summary.select("upload_id").distinct()
 
         stats = landing.merge_row_stats(read_or_empty(spark, paths["stats"], STATS_SCHEMA))
         verdicts = landing.verdicts_from_stats(files, workbook_rows, stats)
-        current = uploads.current_uploads(verdicts)
+        current = storage.materialize(uploads.current_uploads(verdicts))
         names = files.join(batch_uploads, "upload_id", "left_semi").select("file_name")
         related = files.join(names, "file_name", "left_semi").select("upload_id")
         all_cubes = read_or_empty(spark, paths["upload_cube"], UPLOAD_CUBE_SCHEMA)
-        months = (
+        months = storage.materialize(
             all_cubes.join(related, "upload_id", "left_semi").select("period").distinct()
         )
         touched = all_cubes.join(months, "period", "left_semi")
-        cube = facts.monthly_fact_cube(touched, current)
+        cube = storage.materialize(facts.monthly_fact_cube(touched, current))
         overwrite_partitions(
             cube.unionByName(_markers(months, CUBE_SCHEMA)), paths["cube"], ["period"]
         )
