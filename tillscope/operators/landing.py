@@ -260,23 +260,57 @@ def load_quality_report(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``keys`` are all non-null."""
+    cond = F.lit(True)
+    for key in keys:
+        cond = cond & F.col(key).isNotNull()
+    return df.filter(cond)
+
+
+def exclude_labels(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose ``column`` is not exactly one of ``values`` (nulls are kept)."""
+    return df.filter(~F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
+
+
+def coerce_year_month(df: DataFrame, year: str = "tahun", month: str = "bulan") -> DataFrame:
+    """Integer ``year`` and ``month`` columns, truncated toward zero.
+
+    Rows outside month 1-12 or year 1000-9999 (or with either missing) are
+    dropped; the range test runs on the raw value, which keeps the cast from
+    ever overflowing.
+    """
+    y, m = F.col(year), F.col(month)
+    valid = F.coalesce((y >= 1000) & (y < 10000) & (m >= 1) & (m < 13), F.lit(False))
+    return df.filter(valid).withColumn("year", y.cast("int")).withColumn("month", m.cast("int"))
+
+
+def derive_period(df: DataFrame) -> DataFrame:
+    """Adds ``period`` (first day of the month) and ``year_month`` (``YYYY-MM``)."""
+    period = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    return df.withColumn("period", period).withColumn(
+        "year_month", F.date_format(period, "yyyy-MM")
+    )
+
+
 def clean_rows(
     scan_lines: DataFrame, excluded: Sequence[str] = labels.EXCLUDED_SUBCATEGORIES
 ) -> DataFrame:
-    """First-sheet rows passing the row rules, typed and renamed (no verdict)."""
-    r = _row_rules(excluded)
-    period = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    """First-sheet rows passing the row rules, typed and renamed (no verdict):
+    null keys dropped, out-of-scope subcategories removed, year and month
+    coerced, month derived."""
     return (
-        scan_lines.filter(r["lands"])
-        .withColumn("year", F.col("tahun").cast("int"))
-        .withColumn("month", F.col("bulan").cast("int"))
+        scan_lines.transform(drop_null_keys, ["kategori", "subkategori"])
+        .transform(exclude_labels, "subkategori", excluded)
+        .transform(coerce_year_month)
+        .transform(derive_period)
         .select(
             "upload_id",
             "row_num",
             "year",
             "month",
-            period.alias("period"),
-            F.date_format(period, "yyyy-MM").alias("year_month"),
+            "period",
+            "year_month",
             F.col("kategori").alias("category"),
             F.col("subkategori").alias("subcategory"),
             F.col("klasifikasi").alias("classification"),
