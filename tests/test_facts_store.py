@@ -1,0 +1,59 @@
+"""Merging uploads into the current-facts store."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from tillscope import facts_store
+
+T0 = dt.datetime(2024, 1, 1)
+
+
+def _facts(spark, rows):
+    data = [(u, n, 2023, 1, dt.date(2023, 1, 1), "2023-01", "C", "S", "SPE", None, None, None, None)
+            for u, n in rows]
+    return spark.createDataFrame(
+        data,
+        "upload_id bigint, row_num int, year int, month int, period date, year_month string, "
+        "category string, subcategory string, classification string, amount decimal(18,2), "
+        "quantity decimal(18,2), outlet_code string, product_name string",
+    )
+
+
+def _uploads(spark, rows):
+    return spark.createDataFrame(
+        [(u, name, T0 + dt.timedelta(minutes=m)) for u, name, m in rows],
+        "upload_id bigint, file_name string, uploaded_at timestamp_ntz",
+    )
+
+
+def _current(spark, store):
+    return sorted((r.upload_id, r.row_num) for r in facts_store.current_facts(spark, store).collect())
+
+
+def test_merge_keeps_latest_upload_and_is_idempotent(spark, tmp_path):
+    store = str(tmp_path / "store")
+    facts = _facts(spark, [(1, 1), (1, 2), (2, 1), (3, 7)])
+    uploads = _uploads(spark, [(1, "a.xlsx", 0), (2, "a.xlsx", 5), (3, "b.xlsx", 1)])
+    assert facts_store.merge_uploads(spark, store, facts, uploads) == 3
+    assert _current(spark, store) == [(2, 1), (3, 7)]
+
+    files_before = sorted(os.path.relpath(os.path.join(d, f), store)
+                          for d, _, fs in os.walk(store) for f in fs)
+    assert facts_store.merge_uploads(spark, store, facts, uploads) == 0
+    files_after = sorted(os.path.relpath(os.path.join(d, f), store)
+                         for d, _, fs in os.walk(store) for f in fs)
+    assert files_before == files_after
+
+    late_old = _uploads(spark, [(4, "a.xlsx", -10)])
+    assert facts_store.merge_uploads(spark, store, _facts(spark, [(4, 1)]), late_old) == 1
+    assert _current(spark, store) == [(2, 1), (3, 7)]
+
+    newer = _uploads(spark, [(5, "a.xlsx", 60)])
+    assert facts_store.merge_uploads(spark, store, _facts(spark, [(5, 3)]), newer) == 1
+    assert _current(spark, store) == [(3, 7), (5, 3)]
+
+
+def test_empty_store_reads_empty(spark, tmp_path):
+    assert facts_store.current_facts(spark, str(tmp_path / "none")).count() == 0

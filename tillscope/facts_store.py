@@ -1,0 +1,83 @@
+"""The current-facts store: accepted uploads merged in, each file name's latest
+upload read out.
+
+Layout (Parquet under one folder):
+
+* ``rows/period=.../batch=...`` - the landed fact rows of every merged upload;
+* ``uploads/batch=...`` - ``upload_id, file_name, uploaded_at`` of each merged
+  upload.
+
+A merge only appends uploads the store has not seen, under a batch key that
+Spark derives from their ids, so re-applying the same uploads rewrites the same
+partitions with the same rows and leaves the store unchanged.  Rows are written
+before the upload list; a merge interrupted in between leaves rows that no
+reader sees and that the retry replaces.  Reading picks, per file name, the
+upload with the latest ``uploaded_at`` (ties to the larger id), so an older
+upload that arrives late never replaces a newer one, and superseded rows simply
+stop being read.  The work of a merge grows with the new uploads, not with the
+store.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillscope import storage
+from tillscope.operators import landing
+from tillscope.operators.uploads import current_uploads
+from tillscope.storage import overwrite_partitions, read_or_empty
+
+UPLOADS_SCHEMA = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, batch string"
+
+# Current-upload sets up to this many rows are broadcast when reading.
+MAX_BROADCAST_UPLOADS = 2_000_000
+
+
+def _paths(store: str) -> tuple[str, str]:
+    return f"{store}/rows", f"{store}/uploads"
+
+
+def merged_uploads(spark: SparkSession, store: str) -> DataFrame:
+    """Every upload merged into the store so far."""
+    return read_or_empty(spark, _paths(store)[1], UPLOADS_SCHEMA)
+
+
+def merge_uploads(
+    spark: SparkSession, store: str, facts: DataFrame, uploads: DataFrame
+) -> int:
+    """Merge accepted uploads into the store; returns how many were new.
+
+    ``facts`` holds landed fact rows; ``uploads`` has ``upload_id, file_name,
+    uploaded_at`` of the accepted uploads those rows may belong to.
+    """
+    rows_path, uploads_path = _paths(store)
+    known = merged_uploads(spark, store).select("upload_id")
+    new = storage.materialize(
+        uploads.select("upload_id", "file_name", "uploaded_at")
+        .dropDuplicates(["upload_id"])
+        .join(known, "upload_id", "left_anti")
+    )
+    key = new.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("upload_id").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    if key["n"] == 0:
+        return 0
+    batch = f"{key['n']}-{key['h']}"
+    rows = facts.join(new.select("upload_id"), "upload_id", "left_semi").withColumn(
+        "batch", F.lit(batch)
+    )
+    overwrite_partitions(rows, rows_path, ["period", "batch"])
+    overwrite_partitions(new.withColumn("batch", F.lit(batch)), uploads_path, ["batch"])
+    return int(key["n"])
+
+
+def current_facts(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of each file name's latest merged upload."""
+    uploads = merged_uploads(spark, store).withColumn("accepted", F.lit(True))
+    ids = storage.bounded_broadcast(current_uploads(uploads), MAX_BROADCAST_UPLOADS)
+    rows = read_or_empty(
+        spark, _paths(store)[0], landing.FACT_SCHEMA + ", batch string"
+    )
+    return rows.join(ids, "upload_id", "left_semi").select(*landing.FACT_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope import labels, storage
+from tillscope import facts_store, labels, storage
 from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
@@ -79,11 +79,9 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Row-level current facts: the latest accepted upload of every file name."""
-    def build() -> DataFrame:
-        return landing.land_sales_facts(_clean(spark, root), _current_ids(spark, root))
-
-    return _derived(spark, root, "current_facts", build, partition_by="period")
+    """Row-level current facts: the latest accepted upload of every file name,
+    as kept by the current-facts store (see :func:`upsert_latest_uploads`)."""
+    return upsert_latest_uploads(spark, root)
 
 
 def cube(spark: SparkSession, root: str) -> DataFrame:
@@ -137,9 +135,15 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The current facts table: each file name's latest accepted upload, partitioned
-    by period; rebuilt only when the landed tables change."""
-    return current_facts(spark, root)
+    """Merge the accepted uploads into the current-facts store and read the
+    current facts: each file name's latest accepted upload.  Only uploads the
+    store has not seen are written; re-running changes nothing."""
+    store = f"{storage.table_root(spark, root)}/facts_store"
+    accepted = verdicts(spark, root).filter("accepted").select(
+        "upload_id", "file_name", "uploaded_at"
+    )
+    facts_store.merge_uploads(spark, store, land_sales_facts(spark, root), accepted)
+    return facts_store.current_facts(spark, store)
 
 
 def dedupe_identical_uploads(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,27 @@ def derived_table(
         "fingerprint string, schema string, columns string",
     ).coalesce(1).write.mode("overwrite").json(marker)
     return table
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by) -> None:
+    """Replace exactly the partitions present in ``df``; others stay.
+
+    Writing a unit of work (a stream batch, a merge batch) under its own key
+    makes a retried unit replace its earlier attempt instead of adding to it.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` read with ``schema``; empty before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # the folder does not exist before the first write
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

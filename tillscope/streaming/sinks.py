@@ -1,36 +1,14 @@
-"""Idempotent table writes used inside ``foreachBatch``."""
+"""Helpers for ``foreachBatch`` sinks: batch-keyed rows and idempotent writes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.storage import overwrite_partitions, read_or_empty
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay.
-
-    Writing a batch's output under its own batch id makes a replayed batch
-    replace its earlier attempt instead of adding to it.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+__all__ = ["overwrite_partitions", "read_or_empty", "with_batch"]
 
 
 def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The table at ``path`` read with ``schema``; empty before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
