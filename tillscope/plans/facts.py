@@ -65,13 +65,15 @@ def verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accepted_ids(spark: SparkSession, root: str) -> DataFrame:
-    ids = verdicts(spark, root).filter("accepted").select("upload_id")
-    return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS)
+    ids = _derived(spark, root, "accepted_uploads",
+                   lambda: verdicts(spark, root).filter("accepted").select("upload_id"))
+    return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True)
 
 
 def _current_ids(spark: SparkSession, root: str) -> DataFrame:
-    ids = uploads.current_uploads(verdicts(spark, root))
-    return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS)
+    ids = _derived(spark, root, "current_uploads",
+                   lambda: uploads.current_uploads(verdicts(spark, root)))
+    return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True)
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:

@@ -63,11 +63,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast only if it has at most
-    ``max_rows`` rows; a larger side is left to a shuffle join, where adaptive
-    execution splits skewed partitions."""
-    done = materialize(df)
+def bounded_broadcast(df: DataFrame, max_rows: int, staged: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows; a
+    larger side is left to a shuffle join, where adaptive execution splits
+    skewed partitions.  ``df`` is first materialised unless it is ``staged``
+    already (a scan of a written table, cheap to count)."""
+    done = df if staged else materialize(df)
     if done.count() <= max_rows:
         return F.broadcast(done)
     return done
@@ -117,6 +118,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()
 
 
+MARKER_SCHEMA = "fingerprint string, schema string, columns string"
+
+
 def derived_table(
     spark: SparkSession,
     path: str,
@@ -136,7 +140,7 @@ def derived_table(
     marker = f"{path}_source"
     current = input_fingerprint(spark, inputs)
     try:
-        stored = spark.read.json(marker).first()
+        stored = spark.read.schema(MARKER_SCHEMA).json(marker).first()
     except Exception as err:  # no marker yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -148,8 +152,7 @@ def derived_table(
     df = build()
     table = write_table(df, path, partition_by=partition_by, cluster_by=cluster_by)
     spark.createDataFrame(
-        [(current, df.schema.json(), json.dumps(df.columns))],
-        "fingerprint string, schema string, columns string",
+        [(current, df.schema.json(), json.dumps(df.columns))], MARKER_SCHEMA
     ).coalesce(1).write.mode("overwrite").json(marker)
     return table
 
