@@ -40,3 +40,25 @@ def dedupe_identical_uploads(files: DataFrame) -> DataFrame:
         .filter(F.col("upload_id") != F.col("duplicate_of"))
         .select("upload_id", "file_name", "duplicate_of")
     )
+
+
+def panel_coverage(per_upload: DataFrame, uploads: DataFrame, files: DataFrame) -> DataFrame:
+    """How well each panel's current uploads cover each month.
+
+    ``per_upload`` holds monthly sums per upload (``upload_id, period, amount,
+    n_rows``, such as the landed part of the upload summary); ``uploads`` lists
+    the current upload ids.  Output: ``panel_code, period, n_uploads, n_rows,
+    amount`` - a month fed by few uploads or rows is not complete yet.
+    """
+    return (
+        per_upload.join(uploads.select("upload_id"), "upload_id", "left_semi")
+        .groupBy("upload_id", "period")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("amount").alias("amount"))
+        .join(files.select("upload_id", "panel_code"), "upload_id")
+        .groupBy("panel_code", "period")
+        .agg(
+            F.count(F.lit(1)).alias("n_uploads"),
+            F.sum("n_rows").cast("long").alias("n_rows"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
+        )
+    )

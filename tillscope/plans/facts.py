@@ -148,6 +148,13 @@ def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
     return facts_store.current_facts(spark, store)
 
 
+def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per panel and month: current uploads, rows and turnover covering it."""
+    per_upload = landing.summary_cube(summary(spark, root))
+    files = read_landed(spark, root).files
+    return uploads.panel_coverage(per_upload, _current_ids(spark, root), files)
+
+
 def dedupe_identical_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Uploads that are byte-identical copies of an earlier upload."""
     return uploads.dedupe_identical_uploads(read_landed(spark, root).files)
@@ -449,6 +456,12 @@ FROM verdict"""
 
 UPSERT_LATEST_UPLOADS_SQL = _W + "\nSELECT * FROM cur"
 
+PANEL_COVERAGE_SQL = _W + """
+SELECT f.panel_code, c.period, count(DISTINCT c.upload_id) AS n_uploads, count(*) AS n_rows,
+       CAST(coalesce(sum(c.amount), 0) AS DECIMAL(28,2)) AS amount
+FROM cur c JOIN workbook_files f ON c.upload_id = f.upload_id
+GROUP BY f.panel_code, c.period"""
+
 DEDUPE_IDENTICAL_UPLOADS_SQL = """
 WITH ranked AS (
   SELECT upload_id, file_name, content_hash,
