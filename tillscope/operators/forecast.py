@@ -25,46 +25,48 @@ def _month_no(period: Column) -> Column:
 
 def forecast_monthly(
     monthly: DataFrame,
-    key: str,
+    key: str | list[str],
     horizon: int = 12,
     train_until: str | None = None,
     window: int = 12,
 ) -> DataFrame:
-    """Forecast ``amount`` of every ``key`` series for ``horizon`` months after
-    its last month.
+    """Forecast ``amount`` of every series for ``horizon`` months after its last
+    month; a series is identified by the ``key`` column or columns.
 
-    ``monthly`` has ``period, <key>, amount``.  ``train_until`` (``YYYY-MM-DD``)
-    restricts fitting to months up to that date, for back-testing.  Output:
-    ``<key>, period, horizon, forecast, lower, upper, n_months``.
+    ``monthly`` has ``period, <key...>, amount``.  ``train_until``
+    (``YYYY-MM-DD``) restricts fitting to months up to that date, for
+    back-testing.  Output: ``<key...>, period, horizon, forecast, lower, upper,
+    n_months``.
     """
+    key = [key] if isinstance(key, str) else list(key)
     data = monthly.select(
-        "period", key, F.col("amount").cast("double").alias("y"),
+        "period", *key, F.col("amount").cast("double").alias("y"),
         _month_no(F.col("period")).alias("t"),
     )
     if train_until is not None:
         data = data.filter(F.col("period") <= F.lit(train_until).cast("date"))
 
-    trend = data.groupBy(key).agg(
+    trend = data.groupBy(*key).agg(
         F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
         F.count(F.lit(1)).alias("n_months"),
         F.max("period").alias("last_period"),
         F.max("t").alias("last_t"),
     )
     recent = data.join(trend, key).filter(F.col("t") > F.col("last_t") - F.lit(float(window)))
-    level = recent.groupBy(key).agg(
+    level = recent.groupBy(*key).agg(
         F.avg("y").alias("level"), F.avg("t").alias("t_centre")
     )
     fitted = F.col("level") + F.col("slope") * (F.col("t") - F.col("t_centre"))
     spread = (
         recent.join(level, key)
-        .groupBy(key)
+        .groupBy(*key)
         .agg(F.stddev_samp(F.col("y") - fitted).alias("sigma"))
     )
     future = (
         trend.join(level, key)
         .join(spread, key)
         .select(
-            key, "slope", "n_months", "level", "t_centre", "sigma",
+            *key, "slope", "n_months", "level", "t_centre", "sigma",
             F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("horizon"),
             "last_period",
         )
@@ -73,7 +75,7 @@ def forecast_monthly(
     point = F.col("level") + F.col("slope") * (_month_no(F.col("period")) - F.col("t_centre"))
     half_width = F.lit(Z_95) * F.coalesce(F.col("sigma"), F.lit(0.0))
     return future.select(
-        key,
+        *key,
         "period",
         "horizon",
         point.alias("forecast"),

@@ -148,6 +148,17 @@ def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
     return facts_store.current_facts(spark, store)
 
 
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """First-sheet rows of every rejected upload with the rejection reason,
+    as feedback for the panel that sent it."""
+    rows = read_landed(spark, root).scan_lines.drop("loaded_at")
+    rejected = storage.bounded_broadcast(
+        reject_uploads(spark, root).select("upload_id", "reason"), MAX_BROADCAST_UPLOADS,
+        staged=True,
+    )
+    return rows.join(rejected, "upload_id").select("reason", *rows.columns)
+
+
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per panel and month: current uploads, rows and turnover covering it."""
     per_upload = landing.summary_cube(summary(spark, root))
@@ -342,6 +353,13 @@ def forecast_turnover(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_monthly(monthly, "category", FORECAST_HORIZON)
 
 
+def forecast_turnover_by_subcategory(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per category and subcategory series for the next twelve
+    months, with a 95 % band."""
+    monthly = trends.monthly_by(cube(spark, root), "category", "subcategory")
+    return forecast.forecast_monthly(monthly, ["category", "subcategory"], FORECAST_HORIZON)
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the turnover forecast on the last six months of history,
     against repeating the last known month."""
@@ -456,6 +474,12 @@ FROM verdict"""
 
 UPSERT_LATEST_UPLOADS_SQL = _W + "\nSELECT * FROM cur"
 
+QUARANTINE_ROWS_SQL = _W + """
+SELECT v.reason, s.upload_id, s.row_num, s.tahun, s.bulan, s.kategori, s.subkategori,
+       s.klasifikasi, s.total_expenditure, s.total_quantity, s.kode_outlet, s.nama_barang
+FROM scan_lines s JOIN verdict v ON s.upload_id = v.upload_id
+WHERE v.reason IS NOT NULL"""
+
 PANEL_COVERAGE_SQL = _W + """
 SELECT f.panel_code, c.period, count(DISTINCT c.upload_id) AS n_uploads, count(*) AS n_rows,
        CAST(coalesce(sum(c.amount), 0) AS DECIMAL(28,2)) AS amount
