@@ -8,8 +8,10 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
+import os
 import tempfile
 import uuid
 
@@ -45,10 +47,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.cache
+def code_digest() -> str:
+    """Digest of this package's source, so tables derived by one version of the
+    code are never served to another."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, names in sorted(os.walk(package)):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()
+
+
 def table_root(spark: SparkSession, source_root: str) -> str:
-    """Folder for the tables derived from one source folder."""
+    """Folder for the tables derived from one source folder by this code version."""
     digest = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/tables/{digest}"
+    return f"{shared_root(spark)}/tables/{digest}-{code_digest()[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
