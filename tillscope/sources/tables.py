@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = ("workbook_files", "scan_lines", "workbook_rows", "commodity_tree")
 
 # Declared schemas of the landed tables: reads skip schema inference, and a
-# file that drifts from the contract fails at the scan instead of downstream.
+# file whose columns drift from them fails at the scan instead of downstream.
 SCHEMAS = {
     "workbook_files": (
         "upload_id bigint, file_name string, panel_code string, uploaded_at timestamp_ntz, "

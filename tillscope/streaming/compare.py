@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillscope import labels
+from tillscope import labels, storage
 from tillscope.operators import index, sheets
 from tillscope.streaming.sinks import overwrite_partitions, read_or_empty, with_batch
 
@@ -65,7 +65,8 @@ def index_comparison_stream(
             .join(touched.select("upload_id"), "upload_id", "left_semi")
             .drop("bucket", "batch_id")
         )
-        cmp = index.compare_indices(sheets.wide_sheet_cells(files, mine), base_year)
+        cells = storage.materialize(sheets.wide_sheet_cells(files, mine))
+        cmp = index.compare_indices(cells, base_year)
         overwrite_partitions(with_batch(cmp, batch_id), paths["comparison"], ["batch_id"])
         batch.unpersist()
 
