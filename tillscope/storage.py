@@ -121,18 +121,22 @@ def write_table(
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths``: names, sizes and modification times.
 
-    Listed with the ``binaryFile`` source without reading file contents.
+    Listed with the ``binaryFile`` source without reading file contents, and
+    reduced to one row in Spark (count and sum of per-file hashes), so a table
+    of millions of files never reaches the driver as a listing.
     """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
         .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
     )
-    text = "\n".join(f"{r.path}|{r.length}|{r.modificationTime.isoformat()}" for r in listing)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+        F.max("modificationTime").alias("latest"),
+    ).first()
+    return f"{row['n']}-{row['h']}-{row['latest']}"
 
 
 MARKER_SCHEMA = "fingerprint string, schema string, columns string"
