@@ -1,12 +1,14 @@
 """Jobs over the sales facts: landing, the upload registry, and every report
 that reads the current facts (latest accepted upload of each file name).
 
-Shape of the work at scale: the fact rows are scanned with only the needed
-columns; per-upload verdicts are a partial aggregate; the set of accepted or
-current upload ids (one row per upload) is materialised in the shared
-checkpoint folder and broadcast only when its row count is within
-``MAX_BROADCAST_UPLOADS``; every KPI, growth and trend report reads the
-monthly cube, which is a second partial aggregate of the rows.
+Shape of the work at scale: the reports make one pruned pass over the fact
+rows, a partial aggregate per upload, row class and monthly cube key (the
+summary); the upload verdicts and the monthly cube both come from it.  The
+sets of accepted or current upload ids (one row per upload) are derived tables
+broadcast only when their row count is within ``MAX_BROADCAST_UPLOADS``.
+Row-level outputs (landed facts, current facts) scan the rows once more and
+semi-join those id sets.  Every KPI, growth, trend and forecast report reads
+the monthly cube.
 """
 
 from __future__ import annotations
