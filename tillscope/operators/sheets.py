@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope import labels
+from tillscope.functions.text import normalized_name
 
 ROLES = ("sales", "turnover", "benchmark")
 
@@ -145,3 +146,46 @@ def wide_sheet_cells(files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
             _cell(F.col("m.col_pos"))["value"].isNull().alias("blank"),
         )
     )
+
+
+# First-sheet columns read by name from a decoded sales sheet, with their types.
+SALES_SHEET_COLUMNS = (
+    ("tahun", "double"),
+    ("bulan", "double"),
+    ("kategori", "string"),
+    ("subkategori", "string"),
+    ("klasifikasi", "string"),
+    ("total_expenditure", "decimal(18,2)"),
+    ("total_quantity", "decimal(18,2)"),
+    ("kode_outlet", "string"),
+    ("nama_barang", "string"),
+)
+
+
+def sales_rows(workbook_rows: DataFrame) -> DataFrame:
+    """Typed first-sheet data rows of decoded workbooks, in the layout of the
+    landed first-sheet rows (``upload_id, row_num, tahun, ..., loaded_at``).
+
+    Columns are found by header name (stripped, lower-cased, first match wins);
+    a column missing from the header is null, and a cell that does not read as
+    its type is null.  Each data row joins its own upload's header row, one to
+    one, so no pairs are formed.
+    """
+    first = workbook_rows.filter(F.col("sheet_pos") == 0)
+    header = first.filter(F.col("row_pos") == 0).select(
+        "upload_id",
+        F.transform(F.col("cells"), lambda c: normalized_name(c["value"])).alias("names"),
+    )
+    data = first.filter(F.col("row_pos") > 0).select("upload_id", "row_pos", "cells")
+
+    def column(name: str, type_: str):
+        pos = F.array_position(F.col("names"), F.lit(name))
+        value = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))["value"])
+        return (value if type_ == "string" else value.try_cast(type_)).alias(name)
+
+    return data.join(header, "upload_id").select(
+        "upload_id",
+        F.col("row_pos").alias("row_num"),
+        *[column(name, type_) for name, type_ in SALES_SHEET_COLUMNS],
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
