@@ -25,16 +25,26 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 _local_roots: dict[int, str] = {}
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect client."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no local SparkContext
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``.
 
     A local session without the setting gets a new temporary folder; any other
     master must name one, because a machine-local folder is not shared.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    sc = _context(spark)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and sc is not None:
+        root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a folder shared by all executors"
             )
@@ -42,7 +52,7 @@ def shared_root(spark: SparkSession) -> str:
         if key not in _local_roots:
             _local_roots[key] = tempfile.mkdtemp(prefix="tillscope-")
         root = _local_roots[key]
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
 
