@@ -10,6 +10,7 @@ from tillscope import facts_store
 T0 = dt.datetime(2024, 1, 1)
 
 
+# Rows and uploads below are made up for the test.
 def _facts(spark, rows):
     data = [(u, n, 2023, 1, dt.date(2023, 1, 1), "2023-01", "C", "S", "SPE", None, None, None, None)
             for u, n in rows]

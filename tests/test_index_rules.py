@@ -11,6 +11,7 @@ from tillscope.plans import wide_sheets as jobs
 
 MONTHS = ["Jan-22", "Feb-22", "Mar-22", "Jan-23"]
 
+# Made-up turnover and benchmark sheets for the test.
 TURNOVER = [
     ["Inverse", 100, 200, 300, 400],
     ["Gappy", 50, None, 150, 200],

@@ -12,6 +12,7 @@ FOOD = labels.FOOD_CATEGORY
 OTHER = "Barang Lainnya"
 MUSIC = labels.EXCLUDED_SUBCATEGORIES[0]
 
+# Made-up sales rows for the test, including rows every cleaning rule drops.
 SALES = [
     (2022, 1, FOOD, "Drinks", "SPE", 100),
     (2022, 1, FOOD, "Drinks", None, 50),

@@ -17,6 +17,7 @@ from tillscope.sources.tables import SCHEMAS
 FOOD = labels.FOOD_CATEGORY
 OTHER = "Barang Lainnya"
 
+# Made-up uploads and arrival files for the test.
 FILES = [upload(1, "a.xlsx", 0), upload(2, "b.xlsx", 1), upload(3, "b.xlsx", 5),
          upload(4, "c.xlsx", 6)]
 
