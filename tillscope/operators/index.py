@@ -15,6 +15,10 @@ from tillscope import labels
 from tillscope.functions import month_label_period, round_tenths
 
 
+# Decimal type for exact sums of sheet values before averaging.
+EXACT_SUM_TYPE = "decimal(38,10)"
+
+
 def unpivot_turnover(cells: DataFrame) -> DataFrame:
     """Turnover cells as ``upload_id, row_pos, col_pos, series, period_label, turnover``.
 
@@ -54,10 +58,13 @@ def base_year_mean(parsed: DataFrame, base_year: int = labels.DEFAULT_BASE_YEAR)
 
     Only series with a column in the base year appear; repeated labels pool.
     """
+    # Summing as decimals is exact for the sheets' values (at most a few
+    # decimals), so the mean does not depend on the order partitions are summed.
+    exact_sum = F.sum(F.col("turnover").cast(EXACT_SUM_TYPE)).cast("double")
     return (
         parsed.filter(F.col("year") == base_year)
         .groupBy("upload_id", "series")
-        .agg(F.avg("turnover").alias("base_mean"))
+        .agg((exact_sum / F.count("turnover")).alias("base_mean"))
     )
 
 

@@ -84,7 +84,8 @@ turnover_long AS (
   FROM wide_cells WHERE role = 'turnover' AND label IS NOT NULL
 ),
 base AS (
-  SELECT upload_id, series, avg(turnover) AS base_mean
+  SELECT upload_id, series,
+         CAST(sum(CAST(turnover AS DECIMAL(38,10))) AS DOUBLE) / count(turnover) AS base_mean
   FROM turnover_long WHERE year(period) = {{base_year}} GROUP BY upload_id, series
 ),
 sales_index AS (
