@@ -1,18 +1,11 @@
-"""Shared fixtures: a local Spark session and the test-data folders."""
+"""Shared fixtures: a local Spark session."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one test-data scale (``sf0.001``, ``sf0.01``, ``odd`` ...)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")

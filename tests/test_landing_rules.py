@@ -7,8 +7,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_dir
-from tables import header_row, sales_row, upload, write_tables
+from tables import data_dir, header_row, sales_row, upload, write_tables
 from tillscope import labels
 from tillscope.operators import facts, landing
 from tillscope.plans import facts as jobs

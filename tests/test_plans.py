@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from tillscope.operators import landing
 from tillscope.plans import facts, wide_sheets
 from tillscope.sources import read_landed

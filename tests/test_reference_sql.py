@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import assert_matches_sql
 from tillscope.plans import facts, streams, wide_sheets
 

@@ -4,6 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A whole cell text that is a number; casts alone also take suffixes such as 12d.
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def finite_number(text: Column) -> Column:
+    """A text as a double; null unless it is a finite decimal number."""
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def round_tenths(x: Column) -> Column:
     """Round a double to one decimal: scale by 10, round half to even, scale back.
 

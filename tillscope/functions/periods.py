@@ -12,8 +12,8 @@ MONTH_ABBREVIATIONS = (
 # Two-digit years from this value up are 19xx, below it 20xx.
 CENTURY_PIVOT = 69
 
-_MONTH_YEAR = "^(?i)(" + "|".join(MONTH_ABBREVIATIONS) + ")-([0-9]{2})$"
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MONTH_YEAR = "^(?i)(" + "|".join(MONTH_ABBREVIATIONS) + ")-([0-9]{2})\\z"
+_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
 
 
 def month_label_period(label: Column) -> Column:

@@ -6,29 +6,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope import labels
 from tillscope.functions import fixed_decimals, pearson_r
 
-# The commodity hierarchy is a small fixed dimension; refuse to treat a table
-# beyond this size as one.
-MAX_HIERARCHY_ROWS = 10_000
-
 
-def hierarchy_values(tree: DataFrame, *columns: str) -> list[tuple]:
-    """Distinct values of ``columns`` of the commodity hierarchy, sorted.
-
-    The hierarchy is a fixed dimension of a few dozen rows; its size is checked
-    before it is brought to the driver as parameters.
-    """
-    rows = tree.select(*columns).distinct().limit(MAX_HIERARCHY_ROWS + 1).collect()
-    if len(rows) > MAX_HIERARCHY_ROWS:
-        raise ValueError("commodity hierarchy is larger than a dimension table should be")
-    return sorted(tuple(r) for r in rows)
+def hierarchy_values(tree: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct values of one ``column`` of the commodity hierarchy, as ``name``."""
+    return tree.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
 def coverage_range(cmp: DataFrame) -> DataFrame:
@@ -49,9 +36,9 @@ def coverage_range(cmp: DataFrame) -> DataFrame:
     )
 
 
-def group_series(cmp: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Comparison rows of the listed headline groups, dated to the month's first day."""
-    return cmp.filter(F.col("series").isin(list(groups))).select(
+def group_series(cmp: DataFrame, groups: DataFrame) -> DataFrame:
+    """Comparison rows of the headline ``groups`` (column ``series``), dated to the month's first day."""
+    return cmp.join(groups, "series", "left_semi").select(
         "upload_id",
         "series",
         F.trunc("period", "month").alias("period"),
@@ -62,34 +49,27 @@ def group_series(cmp: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _upload_grid(cmp: DataFrame, keys: Sequence[tuple], names: Sequence[str]) -> DataFrame:
-    """Every upload with comparison rows crossed with a short parameter list."""
-    items = F.array(
-        *[F.struct(*[F.lit(v).alias(n) for v, n in zip(k, names)]) for k in keys]
-    )
-    return (
-        cmp.select("upload_id")
-        .distinct()
-        .select("upload_id", F.explode(items).alias("k"))
-        .select("upload_id", *[F.col(f"k.{n}").alias(n) for n in names])
-    )
+def _upload_grid(cmp: DataFrame, items: DataFrame) -> DataFrame:
+    """Every upload with comparison rows paired with every row of the hierarchy
+    table ``items``, so that groups without data show up too."""
+    return cmp.select("upload_id").distinct().crossJoin(items)
 
 
-def group_correlation(cmp: DataFrame, groups: Sequence[str]) -> DataFrame:
+def group_correlation(cmp: DataFrame, groups: DataFrame) -> DataFrame:
     """Pearson r of sales index against benchmark index per upload and group.
 
     Pairs with a null on either side are skipped.  r is null with fewer than two
     pairs or a constant side; a group without rows has ``n_pairs`` 0.
     """
     stats = (
-        cmp.filter(F.col("series").isin(list(groups)))
+        cmp.join(groups, "series", "left_semi")
         .groupBy("upload_id", "series")
         .agg(
             F.regr_count("sales_index", "benchmark_index").alias("n_pairs"),
             pearson_r(F.col("sales_index"), F.col("benchmark_index")).alias("r"),
         )
     )
-    grid = _upload_grid(cmp, [(g,) for g in groups], ["series"])
+    grid = _upload_grid(cmp, groups)
     return grid.join(stats, ["upload_id", "series"], "left").select(
         "upload_id",
         "series",
@@ -134,6 +114,11 @@ def series_extent(cmp: DataFrame) -> DataFrame:
     )
 
 
+def _subgroups(tree: DataFrame) -> DataFrame:
+    """``(series, group_label)`` of each subgroup."""
+    return tree.select(F.col("subgroup_label").alias("series"), "group_label").distinct()
+
+
 def subgroup_series(
     cmp: DataFrame,
     tree: DataFrame,
@@ -141,20 +126,14 @@ def subgroup_series(
     subgroup: str | None = None,
 ) -> DataFrame:
     """Comparison rows of subgroups with their group label; ``None`` means all."""
-    pairs = hierarchy_values(tree, "subgroup_label", "group_label")
+    pairs = _subgroups(tree)
     if group is not None:
-        pairs = [p for p in pairs if p[1] == group]
+        pairs = pairs.filter(F.col("group_label") == group)
     if subgroup is not None:
-        pairs = [p for p in pairs if p[0] == subgroup]
-    lookup = F.create_map(*[F.lit(v) for p in pairs for v in p]) if pairs else None
-    group_label = lookup[F.col("series")] if lookup is not None else F.lit(None).cast("string")
-    return (
-        cmp.select("*", group_label.alias("group_label"))
-        .filter(F.col("group_label").isNotNull())
-        .select(
-            "upload_id", "group_label", "series", "period",
-            "sales_index", "benchmark_index", "year", "month",
-        )
+        pairs = pairs.filter(F.col("series") == subgroup)
+    return cmp.join(pairs, "series").select(
+        "upload_id", "group_label", "series", "period",
+        "sales_index", "benchmark_index", "year", "month",
     )
 
 
@@ -163,9 +142,9 @@ def subgroup_correlation(cmp: DataFrame, tree: DataFrame) -> DataFrame:
 
     Unlike :func:`group_correlation`, any null index makes r undefined.
     """
-    pairs = hierarchy_values(tree, "subgroup_label", "group_label")
+    pairs = _subgroups(tree)
     stats = (
-        cmp.filter(F.col("series").isin([p[0] for p in pairs]))
+        cmp.join(pairs, "series", "left_semi")
         .groupBy("upload_id", "series")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -173,7 +152,7 @@ def subgroup_correlation(cmp: DataFrame, tree: DataFrame) -> DataFrame:
             pearson_r(F.col("sales_index"), F.col("benchmark_index")).alias("r"),
         )
     )
-    grid = _upload_grid(cmp, pairs, ["series", "group_label"])
+    grid = _upload_grid(cmp, pairs)
     return grid.join(stats, ["upload_id", "series"], "left").select(
         "upload_id",
         "group_label",

@@ -77,11 +77,10 @@ def category_options(cube: DataFrame) -> DataFrame:
     return _ranked(cube.filter(F.col("category").isNotNull()).select("category").distinct(), "category")
 
 
-def subcategory_options(cube: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Distinct subcategories found under any of ``categories``, ranked."""
-    picked = cube.filter(
-        F.col("category").isin(list(categories)) & F.col("subcategory").isNotNull()
-    )
+def subcategory_options(cube: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct subcategories found under any of ``categories`` (column
+    ``category``), ranked."""
+    picked = cube.filter(F.col("subcategory").isNotNull()).join(categories, "category", "left_semi")
     return _ranked(picked.select("subcategory").distinct(), "subcategory")
 
 

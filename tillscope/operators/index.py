@@ -17,6 +17,8 @@ from tillscope.functions import month_label_period, round_tenths
 
 # Decimal type for exact sums of sheet values before averaging.
 EXACT_SUM_TYPE = "decimal(38,10)"
+# Smaller values sum exactly in that type, up to 10^10 of them.
+EXACT_SUM_BOUND = 1e18
 
 
 def unpivot_turnover(cells: DataFrame) -> DataFrame:
@@ -60,11 +62,16 @@ def base_year_mean(parsed: DataFrame, base_year: int = labels.DEFAULT_BASE_YEAR)
     """
     # Summing as decimals is exact for the sheets' values (at most a few
     # decimals), so the mean does not depend on the order partitions are summed.
-    exact_sum = F.sum(F.col("turnover").cast(EXACT_SUM_TYPE)).cast("double")
+    # Values too large for that are summed as doubles.
+    turnover = F.when(F.abs("turnover") < float("inf"), F.col("turnover"))
+    fits = F.abs(turnover) < EXACT_SUM_BOUND
+    exact_sum = F.sum(F.when(fits, turnover).cast(EXACT_SUM_TYPE)).cast("double")
+    large_sum = F.sum(F.when(~fits, turnover))
+    total = F.coalesce(exact_sum, F.lit(0.0)) + F.coalesce(large_sum, F.lit(0.0))
     return (
         parsed.filter(F.col("year") == base_year)
         .groupBy("upload_id", "series")
-        .agg((exact_sum / F.count("turnover")).alias("base_mean"))
+        .agg(F.when(F.count(turnover) > 0, total / F.count(turnover)).alias("base_mean"))
     )
 
 

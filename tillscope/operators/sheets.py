@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope import labels
+from tillscope.functions.numbers import finite_number
 from tillscope.functions.text import normalized_name
 
 ROLES = ("sales", "turnover", "benchmark")
@@ -142,7 +143,7 @@ def wide_sheet_cells(files: DataFrame, workbook_rows: DataFrame) -> DataFrame:
             F.col("m.col_pos").cast("int").alias("col_pos"),
             "label",
             F.col("m.header").alias("header"),
-            _cell(F.col("m.col_pos"))["value"].try_cast("double").alias("value"),
+            finite_number(_cell(F.col("m.col_pos"))["value"]).alias("value"),
             _cell(F.col("m.col_pos"))["value"].isNull().alias("blank"),
         )
     )

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope import facts_store, labels, storage
+from tillscope import labels, storage
 from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
+from tillscope.sources import workbooks
 from tillscope.sources.tables import table_path
 
 # Upload-id sets up to this many rows (about 16 bytes each) are broadcast.
@@ -83,8 +84,7 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Row-level current facts: the latest accepted upload of every file name,
-    as kept by the current-facts store (see :func:`upsert_latest_uploads`)."""
+    """Row-level current facts: the latest accepted upload of every file name."""
     return upsert_latest_uploads(spark, root)
 
 
@@ -97,9 +97,9 @@ def cube(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root, "monthly_fact_cube", build, partition_by="period")
 
 
-def _fact_categories(spark: SparkSession, root: str) -> list[str]:
+def _fact_categories(spark: SparkSession, root: str) -> DataFrame:
     tree = read_landed(spark, root).commodity_tree
-    return [c for (c,) in compare.hierarchy_values(tree, "fact_category")]
+    return compare.hierarchy_values(tree, "fact_category", "category")
 
 
 # --- landing ----------------------------------------------------------------
@@ -139,15 +139,13 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the accepted uploads into the current-facts store and read the
-    current facts: each file name's latest accepted upload.  Only uploads the
-    store has not seen are written; re-running changes nothing."""
-    store = f"{storage.table_root(spark, root)}/facts_store"
-    accepted = verdicts(spark, root).filter("accepted").select(
-        "upload_id", "file_name", "uploaded_at"
-    )
-    facts_store.merge_uploads(spark, store, land_sales_facts(spark, root), accepted)
-    return facts_store.current_facts(spark, store)
+    """The current facts: rows of each file name's latest accepted upload.
+
+    Read from the landed facts by the current list of uploads; both follow every
+    change of their inputs, so late rows appear and superseded ones go.
+    """
+    landed = land_sales_facts(spark, root)
+    return landed.join(_current_ids(spark, root), "upload_id", "left_semi").select(*landed.columns)
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +159,12 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(rejected, "upload_id").select("reason", *rows.columns)
 
 
+def unreadable_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Received Excel files that can't be read, with the error, so that their
+    senders can be asked for a new copy."""
+    return workbooks.unreadable_workbooks(spark.read.parquet(table_path(root, "raw_workbooks")))
+
+
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per panel and month: current uploads, rows and turnover covering it."""
     per_upload = landing.summary_cube(summary(spark, root))
@@ -202,18 +206,13 @@ def classification_options(spark: SparkSession, root: str) -> DataFrame:
     return facts.classification_options(c, subs)
 
 
-def _filter_args(spark: SparkSession, root: str) -> dict:
-    return {
-        "years": FILTER_YEARS,
-        "categories": _fact_categories(spark, root),
-        "subcategories": None,
-        "classifications": list(FILTER_CLASSES),
-    }
+FILTER = {"years": FILTER_YEARS, "classifications": list(FILTER_CLASSES)}
 
 
 def filter_sales(spark: SparkSession, root: str) -> DataFrame:
     """Current facts under the dashboard filter."""
-    return facts.filter_sales(current_facts(spark, root), **_filter_args(spark, root))
+    rows = facts.filter_sales(current_facts(spark, root), **FILTER)
+    return rows.join(_fact_categories(spark, root), "category", "left_semi").select(*rows.columns)
 
 
 # --- periods and KPIs -------------------------------------------------------
@@ -270,7 +269,9 @@ def kpi_history(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The four KPIs over the dashboard's filtered slice."""
-    sliced = facts.filter_cube(cube(spark, root), **_filter_args(spark, root))
+    sliced = facts.filter_cube(cube(spark, root), **FILTER).join(
+        _fact_categories(spark, root), "category", "left_semi"
+    )
     return kpi.latest_kpis(sliced)
 
 

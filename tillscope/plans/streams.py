@@ -20,13 +20,13 @@ from tillscope.sources.tables import read_table
 
 
 def stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Files named ``<name>*.parquet`` in ``root`` as a streaming DataFrame."""
+    """The table ``name`` in ``root`` as a stream of its files: those named
+    ``<name>*.parquet``, and the part files where such a name is a folder."""
     schema = read_table(spark, root, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(root)
+        .parquet(f"{root}/{name}*.parquet")
     )
 
 
@@ -37,7 +37,7 @@ def _run(query) -> None:
 
 
 def _dirs(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
-    base = f"{storage.table_root(spark, root)}/streams/{job}"
+    base = f"{storage.stream_root(spark, root)}/{job}"
     return f"{base}/out", f"{base}/checkpoint"
 
 

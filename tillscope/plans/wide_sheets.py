@@ -34,9 +34,9 @@ def _cmp(spark: SparkSession, root: str) -> DataFrame:
     return storage.derived_table(spark, path, inputs, build, cluster_by=("upload_id",))
 
 
-def _groups(spark: SparkSession, root: str) -> list[str]:
+def _groups(spark: SparkSession, root: str) -> DataFrame:
     tree = read_landed(spark, root).commodity_tree
-    return [g for (g,) in compare.hierarchy_values(tree, "group_label")]
+    return compare.hierarchy_values(tree, "group_label", "series")
 
 
 # --- routing and header promotion -------------------------------------------

@@ -78,6 +78,13 @@ def table_root(spark: SparkSession, source_root: str) -> str:
     return f"{shared_root(spark)}/tables/{digest}-{code_digest()[:12]}"
 
 
+def stream_root(spark: SparkSession, source_root: str) -> str:
+    """Folder for the checkpoints and outputs of streams over one source folder.
+    It stays the same when the code changes, so streams go on where they were."""
+    digest = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/streams/{digest}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return a
     scan of it, cutting the lineage.
