@@ -168,9 +168,10 @@ def sales_rows(workbook_rows: DataFrame) -> DataFrame:
     landed first-sheet rows (``upload_id, row_num, tahun, ..., loaded_at``).
 
     Columns are found by header name (stripped, lower-cased, first match wins);
-    a column missing from the header is null, and a cell that does not read as
-    its type is null.  Each data row joins its own upload's header row, one to
-    one, so no pairs are formed.
+    a column missing from the header is null, and so are empty texts and, in a
+    number column, cells that aren't numbers.  Amounts round half away from zero.
+    Each data row joins its own upload's header row, one to one, so no pairs are
+    formed.
     """
     first = workbook_rows.filter(F.col("sheet_pos") == 0)
     header = first.filter(F.col("row_pos") == 0).select(
@@ -181,8 +182,10 @@ def sales_rows(workbook_rows: DataFrame) -> DataFrame:
 
     def column(name: str, type_: str):
         pos = F.array_position(F.col("names"), F.lit(name))
-        value = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))["value"])
-        return (value if type_ == "string" else value.try_cast(type_)).alias(name)
+        cell = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+        if type_ == "string":
+            return F.nullif(cell["value"], F.lit("")).alias(name)
+        return F.when(cell["kind"] == "n", finite_number(cell["value"])).try_cast(type_).alias(name)
 
     return data.join(header, "upload_id").select(
         "upload_id",

@@ -7,7 +7,7 @@ collects its uploads into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,34 @@ def panel_coverage(per_upload: DataFrame, uploads: DataFrame, files: DataFrame)
             F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
         )
     )
+
+
+def upload_revisions(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
+    """What each corrected re-upload changed, per month and category.
+
+    ``per_upload`` holds monthly sums of the landed rows per upload (``upload_id,
+    period, category, amount``), ``uploads`` the registry.  Uploads of one file name
+    follow each other by ``uploaded_at``, ties by ``upload_id``; those without landed
+    rows don't count.  Output: ``upload_id, replaced_id, period, category,
+    old_amount, new_amount, change``.
+    """
+    sums = per_upload.groupBy("upload_id", "period", "category").agg(F.sum("amount").alias("amount"))
+    versions = Window.partitionBy("file_name").orderBy("uploaded_at", "upload_id")
+    links = (
+        uploads.join(per_upload, "upload_id", "left_semi")
+        .select("upload_id", F.lag("upload_id").over(versions).alias("replaced_id"))
+        .where("replaced_id is not null")
+    )
+    nothing = F.lit(None).cast("decimal(28,2)")
+    new = links.join(sums, "upload_id").withColumn("old", nothing).withColumnRenamed("amount", "new")
+    old = (
+        links.join(sums.withColumnRenamed("upload_id", "replaced_id"), "replaced_id")
+        .withColumn("new", nothing).withColumnRenamed("amount", "old")
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+    return (
+        new.unionByName(old)
+        .groupBy("upload_id", "replaced_id", "period", "category")
+        .agg(total("old").alias("old_amount"), total("new").alias("new_amount"))
+        .withColumn("change", (F.col("new_amount") - F.col("old_amount")).cast("decimal(28,2)"))
+    )

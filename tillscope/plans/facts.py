@@ -19,7 +19,6 @@ from tillscope import labels, storage
 from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
-from tillscope.sources import workbooks
 from tillscope.sources.tables import table_path
 
 # Upload-id sets up to this many rows (about 16 bytes each) are broadcast.
@@ -159,12 +158,6 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(rejected, "upload_id").select("reason", *rows.columns)
 
 
-def unreadable_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    """Received Excel files that can't be read, with the error, so that their
-    senders can be asked for a new copy."""
-    return workbooks.unreadable_workbooks(spark.read.parquet(table_path(root, "raw_workbooks")))
-
-
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per panel and month: current uploads, rows and turnover covering it."""
     per_upload = landing.summary_cube(summary(spark, root))
