@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from tables import data_dir
 from tillscope.operators import forecast
+from tillscope.plans import facts
 
 
 def _monthly(spark, series):
@@ -40,3 +42,25 @@ def test_backtest_scores_held_out_months(spark):
     assert r.n_test == 6
     assert r.mape == pytest.approx(0.0, abs=1e-9)
     assert r.naive_mape > 0
+
+
+def test_forecasts_start_after_the_latest_month_and_stay_above_zero(spark):
+    falling = [max(100 - 5 * i, 0.5) for i in range(20)]
+    monthly = _monthly(spark, {"falling": falling, "ended": [7] * 3, "long": [1] * 36})
+    got = forecast.forecast_monthly(monthly, "key", 12).collect()
+    assert {r.key for r in got} == {"falling", "long"}
+    assert min(r.period for r in got) == dt.date(2025, 1, 1)
+    assert min(r.lower for r in got) >= 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_the_last_month(spark, scale):
+    monthly = facts.monthly_by_category(spark, data_dir(scale)).toPandas().astype({"amount": float})
+    cutoff = sorted(monthly.period.unique())[-7]
+    table = spark.createDataFrame(monthly)
+    forecasts = forecast.forecast_monthly(table, "category", 24, train_until=str(cutoff)).toPandas()
+    known = monthly[monthly.period <= cutoff].sort_values("period")
+    last = known.groupby("category").amount.last().rename("last").reset_index()
+    test = monthly[monthly.period > cutoff].merge(forecasts, on=["category", "period"]).merge(last, on="category")
+    assert len(test) > 20
+    assert (test.amount - test.forecast).abs().sum() < (test.amount - test["last"]).abs().sum()

@@ -1,26 +1,25 @@
-"""Monthly turnover forecasts per series: recent level plus long-run trend.
-
-Monthly panel totals swing strongly with how many uploads cover a month, so
-the model stays deliberately simple and robust: the level is the mean of the
-last ``window`` months, the trend is the least-squares slope over the whole
-history (``regr_slope``), projected from the centre of that window.  The
-spread of the window's residuals gives an approximate 95 % band.  Everything
-is an aggregate or a join on the monthly table, which is already small;
-future months come from ``explode(sequence(...))``.
+"""Monthly turnover forecasts per series: usual recent level plus a steady trend.
+
+Monthly panel totals swing strongly with how many uploads cover a month, the last
+months most of all, so the model is built from medians: the level is the median of
+the last ``window`` months, and a trend counts only where nearly all year-on-year
+changes go the same way.  The spread of the residuals gives an approximate 95 % band.
+Everything is an aggregate or a join on the monthly table, which is already small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Two-sided 95 % quantile of the normal distribution.
-Z_95 = 1.959964
+# A trend needs this many year-on-year changes, and this share of them, less those
+# against it, must agree.
+TREND_CHANGES, TREND_AGREEMENT = 6, 0.9
 
 
 def _month_no(period: Column) -> Column:
     """Months since year 0: consecutive months differ by exactly 1."""
-    return (F.year(period) * 12 + F.month(period) - 1).cast("double")
+    return (F.year(period) * 12 + F.month(period) - 1).cast("int")
 
 
 def forecast_monthly(
@@ -28,15 +27,16 @@ def forecast_monthly(
     key: str | list[str],
     horizon: int = 12,
     train_until: str | None = None,
-    window: int = 12,
+    window: int = 24,
 ) -> DataFrame:
-    """Forecast ``amount`` of every series for ``horizon`` months after its last
-    month; a series is identified by the ``key`` column or columns.
+    """Forecast ``amount`` of every series for the ``horizon`` months after the latest
+    month of the table; a series is identified by the ``key`` column or columns.
 
     ``monthly`` has ``period, <key...>, amount``.  ``train_until``
     (``YYYY-MM-DD``) restricts fitting to months up to that date, for
-    back-testing.  Output: ``<key...>, period, horizon, forecast, lower, upper,
-    n_months``.
+    back-testing.  A series without any of the last ``window`` months has ended and
+    gets no forecast; one that never was negative isn't forecast below zero.
+    Output: ``<key...>, period, horizon, forecast, lower, upper, n_months``.
     """
     key = [key] if isinstance(key, str) else list(key)
     data = monthly.select(
@@ -45,42 +45,34 @@ def forecast_monthly(
     )
     if train_until is not None:
         data = data.filter(F.col("period") <= F.lit(train_until).cast("date"))
+    last = F.lit(data.agg(F.max("period")).first()[0]).cast("date")
 
-    trend = data.groupBy(*key).agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
+    year_before = Window.partitionBy(*key).orderBy("t").rangeBetween(-12, -12)
+    changes = data.withColumn("change", F.col("y") - F.first("y").over(year_before))
+    steady = (F.count("change") >= TREND_CHANGES) & (F.abs(F.avg(F.signum("change"))) >= TREND_AGREEMENT)
+    trend = changes.groupBy(*key).agg(
+        F.when(steady, F.median("change") / 12).otherwise(F.lit(0.0)).alias("slope"),
         F.count(F.lit(1)).alias("n_months"),
-        F.max("period").alias("last_period"),
-        F.max("t").alias("last_t"),
-    )
-    recent = data.join(trend, key).filter(F.col("t") > F.col("last_t") - F.lit(float(window)))
-    level = recent.groupBy(*key).agg(
-        F.avg("y").alias("level"), F.avg("t").alias("t_centre")
-    )
-    fitted = F.col("level") + F.col("slope") * (F.col("t") - F.col("t_centre"))
-    spread = (
-        recent.join(level, key)
-        .groupBy(*key)
-        .agg(F.stddev_samp(F.col("y") - fitted).alias("sigma"))
+        F.least(F.min("y"), F.lit(0.0)).alias("floor"),
     )
-    future = (
-        trend.join(level, key)
-        .join(spread, key)
-        .select(
-            *key, "slope", "n_months", "level", "t_centre", "sigma",
-            F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))).alias("horizon"),
-            "last_period",
-        )
-        .withColumn("period", F.add_months("last_period", F.col("horizon")))
+    ahead = F.col("t") - _month_no(last)
+    recent = data.filter(ahead > -window).join(trend, key)
+    # What each month would be in the latest one, had it only followed the trend.
+    levels = recent.withColumn("now", F.col("y") - F.col("slope") * ahead).groupBy(*key, "slope", "n_months", "floor").agg(
+        F.median("now").alias("level"), F.percentile("now", F.array(F.lit(0.025), F.lit(0.975))).alias("band")
     )
-    point = F.col("level") + F.col("slope") * (_month_no(F.col("period")) - F.col("t_centre"))
-    half_width = F.lit(Z_95) * F.coalesce(F.col("sigma"), F.lit(0.0))
+    future = levels.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(int(horizon)))))
+
+    def months_on(level: Column) -> Column:
+        return F.greatest(level + F.col("slope") * F.col("horizon"), F.col("floor"))
+
     return future.select(
         *key,
-        "period",
+        F.add_months(last, F.col("horizon")).alias("period"),
         "horizon",
-        point.alias("forecast"),
-        (point - half_width).alias("lower"),
-        (point + half_width).alias("upper"),
+        months_on(F.col("level")).alias("forecast"),
+        months_on(F.col("band")[0]).alias("lower"),
+        months_on(F.col("band")[1]).alias("upper"),
         "n_months",
     )
 
