@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm import (
-    bpe, decontaminate, language, line_spread, quality, simhash, spotsigs, substrings, toxicity, url_rules,
+    bpe, byte_bpe, decontaminate, language, line_spread, quality, simhash, spotsigs, substrings, toxicity, url_rules,
 )
 
-TOKENIZER_FILE = "word_bpe_49k.json"
+TOKENIZER_FILE, BYTE_TOKENIZER_FILE = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 # A line found on this many sites is boilerplate.
 BOILERPLATE_SITES = 10
 # Host, path and verdict of each URL rule.
@@ -33,9 +33,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +64,16 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tokenize_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """The same for byte-level tokens, which keep case and white space."""
+    codec = byte_bpe.ByteBpeCodec(spark, tokenizer_path(name=BYTE_TOKENIZER_FILE))
+    coded = _table(spark, root, "documents").select("doc_id", codec.round_trip("text").alias("r"))
+    return coded.select(
+        "doc_id", (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("r.ids", 256).alias("ids_sha256"), F.sha2("r.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     return substrings.remove_repeats(_table(spark, root, "documents"))
