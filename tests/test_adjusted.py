@@ -14,6 +14,7 @@ JOBS = {
     "same_outlet_growth": ("period", "category"),
     "seasonal_adjustment": ("period", "category"),
     "upload_revisions": ("upload_id", "period", "category"),
+    "turnover_vintages": ("vintage", "period", "category"),
 }
 
 

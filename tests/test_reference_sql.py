@@ -10,11 +10,11 @@ import pytest
 
 from tables import data_dir
 from oracle import assert_matches_sql
-from tillscope.plans import facts, streams, wide_sheets
+from tillscope.plans import dashboard, facts, streams, wide_sheets
 
 
 def _jobs():
-    for module in (facts, wide_sheets, streams):
+    for module in (facts, wide_sheets, streams, dashboard):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[: -len("_SQL")].lower()

@@ -49,6 +49,29 @@ def monthly_fact_cube(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+CUBE_SCHEMA = (
+    "period date, category string, subcategory string, classification string, "
+    "amount decimal(28,2), quantity decimal(28,2), n_rows bigint, null_amounts bigint"
+)
+
+
+def updated_cube(cube: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The monthly cube after uploads came and went, without looking at the others.
+
+    ``added`` and ``removed`` are :func:`upload_cube` sums.  Decimal sums are exact,
+    so the result equals a cube built anew; keys left without rows disappear.
+    """
+    sums = ("amount", "quantity", "n_rows", "null_amounts")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*CUBE_KEYS, *[(F.coalesce(c, F.lit(0)).cast("decimal(28,2)") * sign).alias(c) for c in sums])
+
+    totals = signed(cube, 1).unionByName(signed(added, 1)).unionByName(signed(removed, -1)).groupBy(*CUBE_KEYS)
+    return totals.agg(
+        *[F.sum(c).cast("decimal(28,2)").alias(c) for c in sums[:2]], *[F.sum(c).cast("long").alias(c) for c in sums[2:]]
+    ).where("n_rows > 0")
+
+
 def _money(total: Column) -> Column:
     return F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
 

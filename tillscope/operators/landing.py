@@ -167,6 +167,21 @@ def upload_summary(
     )
 
 
+def upload_digests(scan_lines: DataFrame) -> DataFrame:
+    """``(upload_id, digest)``: a sum of row hashes, so digests of parts of an upload
+    add up to that of the whole.  When a row was landed doesn't count."""
+    row = F.xxhash64(*[c for c in scan_lines.columns if c != "loaded_at"])
+    return scan_lines.groupBy("upload_id").agg(F.sum(row.cast("decimal(38,0)")).alias("digest"))
+
+
+def held_uploads(uploads: DataFrame, digests: DataFrame, summary: DataFrame) -> DataFrame:
+    """``(upload_id, digest, periods)`` of the listed ``uploads``: what their rows add up
+    to and the months these lie in.  Uploads without rows are left out."""
+    whole = digests.groupBy("upload_id").agg(F.sum("digest").cast("string").alias("digest"))
+    months = summary_cube(summary).groupBy("upload_id").agg(F.collect_set("period").alias("periods"))
+    return uploads.select("upload_id").join(whole, "upload_id").join(months, "upload_id").select("upload_id", "digest", "periods")
+
+
 def summary_stats(summary: DataFrame) -> DataFrame:
     """Per-upload row statistics (as :func:`upload_row_stats`) from the summary."""
     cls = F.col("row_class")

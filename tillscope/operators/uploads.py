@@ -93,3 +93,44 @@ def upload_revisions(per_upload: DataFrame, uploads: DataFrame) -> DataFrame:
         .agg(total("old").alias("old_amount"), total("new").alias("new_amount"))
         .withColumn("change", (F.col("new_amount") - F.col("old_amount")).cast("decimal(28,2)"))
     )
+
+
+def turnover_vintages(per_upload: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``vintage, period, category, amount``: monthly turnover as it was known at the
+    end of each month in which uploads may have come.
+
+    ``per_upload`` holds monthly sums of the landed rows per upload (``upload_id,
+    period, category, amount, n_rows``), ``verdicts`` every upload with ``file_name``,
+    ``uploaded_at`` and ``accepted``.  An upload counts from the end of its month until
+    that in which the next accepted version of its file came.  Each vintage is thus
+    the one before plus what came minus what was replaced: a running sum over signed
+    changes, without going through the uploads once per vintage.
+    """
+    end = verdicts.agg(F.last_day(F.max("uploaded_at").cast("date")).alias("last"))
+    versions = Window.partitionBy("file_name").orderBy("uploaded_at", "upload_id")
+    month_end = lambda c: F.last_day(c.cast("date"))
+    known = (
+        verdicts.where("accepted")
+        .select("upload_id", month_end(F.col("uploaded_at")).alias("since"), month_end(F.lead("uploaded_at").over(versions)).alias("until"))
+        .where("until is null or until > since")
+    )
+    signs = F.array(F.struct(F.col("since").alias("vintage"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("vintage"), F.lit(-1).alias("sign")))
+    sums = per_upload.groupBy("upload_id", "period", "category").agg(F.sum("amount").alias("amount"), F.sum("n_rows").alias("n_rows"))
+    changes = (
+        sums.join(known, "upload_id")
+        .select("period", "category", "amount", "n_rows", F.explode(signs).alias("s")).where("s.vintage is not null")
+        .groupBy("period", "category", F.col("s.vintage").alias("vintage"))
+        .agg(F.sum(F.coalesce("amount", F.lit(0)) * F.col("s.sign")).alias("amount"), F.sum(F.col("n_rows") * F.col("s.sign")).alias("n_rows"))
+    )
+    series = Window.partitionBy("period", "category").orderBy("vintage")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = changes.select(
+        "period", "category", "vintage", F.lead("vintage").over(series).alias("next"),
+        F.sum("amount").over(so_far).cast("decimal(28,2)").alias("amount"), F.sum("n_rows").over(so_far).alias("n_rows"),
+    ).where("n_rows > 0")
+    # A state lasts until the month before the next change.
+    lasts = F.coalesce(F.add_months("next", -1), F.col("last"))
+    months = F.sequence(F.trunc("vintage", "month"), F.trunc(lasts, "month"), F.expr("interval 1 month"))
+    return states.crossJoin(F.broadcast(end)).select(
+        F.explode(months).alias("month"), "period", "category", "amount"
+    ).select(F.last_day("month").alias("vintage"), "period", "category", "amount")

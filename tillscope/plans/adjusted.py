@@ -121,3 +121,29 @@ SELECT upload_id, replaced_id, period, category,
        CAST(coalesce(sum(new), 0) AS DECIMAL(28,2)) AS new_amount,
        CAST(coalesce(sum(new), 0) - coalesce(sum(old), 0) AS DECIMAL(28,2)) AS change
 FROM pairs GROUP BY upload_id, replaced_id, period, category"""
+
+
+def turnover_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per category as it was known at the end of each month.
+
+    The current facts are brought up to date too; their earlier versions stay readable.
+    """
+    facts.current_table(spark, root)
+    per_upload = landing.summary_cube(facts.summary(spark, root))
+    return uploads.turnover_vintages(per_upload, facts.verdicts(spark, root))
+
+
+TURNOVER_VINTAGES_SQL = f"""
+WITH {facts.VERDICT_CTES},
+vintages AS (
+  SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS vintage
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(uploaded_at)), max(uploaded_at), INTERVAL 1 MONTH)) AS m
+        FROM workbook_files)
+),
+known AS (
+  SELECT v.vintage, u.upload_id FROM vintages v JOIN verdict u ON CAST(u.uploaded_at AS DATE) <= v.vintage
+  WHERE u.reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY v.vintage, u.file_name ORDER BY u.uploaded_at DESC, u.upload_id DESC) = 1
+)
+SELECT k.vintage, l.period, l.category, CAST(coalesce(sum(l.amount), 0) AS DECIMAL(28,2)) AS amount
+FROM known k JOIN landed l ON l.upload_id = k.upload_id GROUP BY k.vintage, l.period, l.category"""

@@ -6,20 +6,21 @@ rows, a partial aggregate per upload, row class and monthly cube key (the
 summary); the upload verdicts and the monthly cube both come from it.  The
 sets of accepted or current upload ids (one row per upload) are derived tables
 broadcast only when their row count is within ``MAX_BROADCAST_UPLOADS``.
-Row-level outputs (landed facts, current facts) scan the rows once more and
-semi-join those id sets.  Every KPI, growth, trend and forecast report reads
-the monthly cube.
+The landed facts, the current facts and the monthly cube are kept version by
+version: new uploads rewrite only the months they touch.  Every KPI, growth,
+trend and forecast report reads the monthly cube.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillscope import labels, storage
+from tillscope import labels, storage, versions
 from tillscope.operators import compare, facts, forecast, growth, kpi, landing, trends, uploads
 from tillscope.plans.sql import quoted
 from tillscope.sources import read_landed
-from tillscope.sources.tables import table_path
+from tillscope.sources.tables import SCHEMAS, table_path
 
 # Upload-id sets up to this many rows (about 16 bytes each) are broadcast.
 MAX_BROADCAST_UPLOADS = 2_000_000
@@ -42,18 +43,20 @@ def _inputs(root: str) -> list[str]:
     return [table_path(root, name) for name in FACT_INPUTS]
 
 
-def _derived(spark: SparkSession, root: str, name: str, build, **layout) -> DataFrame:
+def derived(spark: SparkSession, root: str, name: str, build, **layout) -> DataFrame:
     path = f"{storage.table_root(spark, root)}/{name}"
     return storage.derived_table(spark, path, _inputs(root), build, **layout)
 
 
 def summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per-upload summary of the first-sheet rows: the only full pass over them
-    that the reports need."""
-    return _derived(
-        spark, root, "upload_summary",
-        lambda: landing.upload_summary(read_landed(spark, root).scan_lines),
-    )
+    """Per-upload summary of the first-sheet rows: the only pass over them that the
+    reports need.  Files that arrive later add to it."""
+    return _added_up(spark, root)["summary"]
+
+
+def _added_up(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    path, builds = f"{storage.table_root(spark, root)}/uploads", {"summary": landing.upload_summary, "digests": landing.upload_digests}
+    return versions.additive_tables(spark, path, table_path(root, "scan_lines"), SCHEMAS["scan_lines"], builds)
 
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -63,17 +66,17 @@ def verdicts(spark: SparkSession, root: str) -> DataFrame:
         stats = landing.summary_stats(summary(spark, root))
         return landing.verdicts_from_stats(t.files, t.workbook_rows, stats)
 
-    return _derived(spark, root, "upload_verdicts", build)
+    return derived(spark, root, "upload_verdicts", build)
 
 
 def _accepted_ids(spark: SparkSession, root: str) -> DataFrame:
-    ids = _derived(spark, root, "accepted_uploads",
+    ids = derived(spark, root, "accepted_uploads",
                    lambda: verdicts(spark, root).filter("accepted").select("upload_id"))
     return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True)
 
 
 def _current_ids(spark: SparkSession, root: str) -> DataFrame:
-    ids = _derived(spark, root, "current_uploads",
+    ids = derived(spark, root, "current_uploads",
                    lambda: uploads.current_uploads(verdicts(spark, root)))
     return storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True)
 
@@ -82,21 +85,67 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
     return landing.clean_rows(read_landed(spark, root).scan_lines)
 
 
+def _updated(spark: SparkSession, root: str, name: str, chosen, rows) -> tuple[versions.UploadTable, dict]:
+    """A fact table of the uploads that ``chosen`` picks from the verdicts, brought up
+    to date, and its last state."""
+    table = versions.UploadTable(spark, f"{storage.table_root(spark, root)}/{name}", landing.FACT_SCHEMA)
+
+    def held() -> DataFrame:
+        sums = _added_up(spark, root)
+        return landing.held_uploads(chosen(verdicts(spark, root)), sums["digests"], sums["summary"])
+
+    return table, table.update(storage.input_fingerprint(spark, _inputs(root)), held, rows)
+
+
+def landed_table(spark: SparkSession, root: str) -> tuple[versions.UploadTable, dict]:
+    """The facts of all accepted uploads, version by version."""
+    def rows(ids: DataFrame, periods: list[str]) -> DataFrame:
+        # New uploads have the latest ids, so the range skips most older row groups.
+        span = ids.agg(F.min("upload_id"), F.max("upload_id")).first()
+        near = _clean(spark, root).where(F.col("upload_id").between(*span))
+        return landing.land_sales_facts(near, storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True))
+
+    return _updated(spark, root, "sales_facts", lambda v: v.where("accepted"), rows)
+
+
+def current_table(spark: SparkSession, root: str) -> tuple[versions.UploadTable, dict]:
+    """The facts of each file name's latest accepted upload, version by version."""
+    def rows(ids: DataFrame, periods: list[str]) -> DataFrame:
+        landed, state = landed_table(spark, root)
+        wanted = storage.bounded_broadcast(ids, MAX_BROADCAST_UPLOADS, staged=True)
+        return landed.read(state, periods).join(wanted, "upload_id", "left_semi")
+
+    return _updated(spark, root, "current_facts", uploads.current_uploads, rows)
+
+
 def current_facts(spark: SparkSession, root: str) -> DataFrame:
     """Row-level current facts: the latest accepted upload of every file name."""
     return upsert_latest_uploads(spark, root)
 
 
 def cube(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly cube of the current facts."""
-    def build() -> DataFrame:
-        per_upload = landing.summary_cube(summary(spark, root))
-        return facts.monthly_fact_cube(per_upload, _current_ids(spark, root))
+    """The monthly cube of the current facts.
 
-    return _derived(spark, root, "monthly_fact_cube", build, partition_by="period")
-
-
-def _fact_categories(spark: SparkSession, root: str) -> DataFrame:
+    Follows the versions of their table: sums of uploads that came are added, those
+    of uploads that went are subtracted, and only their months are written.
+    """
+    current, state = current_table(spark, root)
+    table = versions.MonthTable(spark, f"{storage.table_root(spark, root)}/monthly_fact_cube", facts.CUBE_SCHEMA)
+    last = table.log.read()
+    if last is None or last["facts"]["version"] != state["version"]:
+        before = last and last["facts"]
+        changed = storage.materialize(current.changes(before, state))
+        periods = versions.months_of(changed)
+        here = changed.join(current.held(state), "upload_id", "left_semi")
+        added = landing.summary_cube(summary(spark, root)).join(here, "upload_id", "left_semi")
+        gone = current.read(before, periods) if before else current.read(state, [])
+        removed = facts.upload_cube(gone.join(changed, "upload_id", "left_semi"))
+        old = table.read(last, periods) if last else table.read({"months": {}})
+        last = table.replace(last, periods, facts.updated_cube(old, added, removed), facts=state)
+    return table.read(last)
+
+
+def fact_categories(spark: SparkSession, root: str) -> DataFrame:
     tree = read_landed(spark, root).commodity_tree
     return compare.hierarchy_values(tree, "fact_category", "category")
 
@@ -107,16 +156,13 @@ def land_sales_facts(spark: SparkSession, root: str) -> DataFrame:
     """Validate and clean every upload's rows into the facts table (partitioned
     by period) and record rejected uploads in a quarantine table."""
     reject_uploads(spark, root)
-
-    def build() -> DataFrame:
-        return landing.land_sales_facts(_clean(spark, root), _accepted_ids(spark, root))
-
-    return _derived(spark, root, "sales_facts", build, partition_by="period")
+    table, state = landed_table(spark, root)
+    return table.read(state)
 
 
 def reject_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Rejected uploads with reason and missing columns, written as a quarantine table."""
-    return _derived(
+    return derived(
         spark, root, "rejected_uploads", lambda: landing.reject_uploads(verdicts(spark, root))
     )
 
@@ -140,11 +186,11 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 def upsert_latest_uploads(spark: SparkSession, root: str) -> DataFrame:
     """The current facts: rows of each file name's latest accepted upload.
 
-    Read from the landed facts by the current list of uploads; both follow every
-    change of their inputs, so late rows appear and superseded ones go.
+    A new, corrected or rejected upload rewrites only the months that it or the
+    version it replaces has rows in; a late older one changes nothing.
     """
-    landed = land_sales_facts(spark, root)
-    return landed.join(_current_ids(spark, root), "upload_id", "left_semi").select(*landed.columns)
+    table, state = current_table(spark, root)
+    return table.read(state)
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -189,13 +235,13 @@ def category_options(spark: SparkSession, root: str) -> DataFrame:
 
 def subcategory_options(spark: SparkSession, root: str) -> DataFrame:
     """Subcategories under the six fact categories of the hierarchy."""
-    return facts.subcategory_options(cube(spark, root), _fact_categories(spark, root))
+    return facts.subcategory_options(cube(spark, root), fact_categories(spark, root))
 
 
 def classification_options(spark: SparkSession, root: str) -> DataFrame:
     """Classifications among the subcategories offered by the subcategory filter."""
     c = cube(spark, root)
-    subs = facts.subcategory_options(c, _fact_categories(spark, root))
+    subs = facts.subcategory_options(c, fact_categories(spark, root))
     return facts.classification_options(c, subs)
 
 
@@ -205,7 +251,7 @@ FILTER = {"years": FILTER_YEARS, "classifications": list(FILTER_CLASSES)}
 def filter_sales(spark: SparkSession, root: str) -> DataFrame:
     """Current facts under the dashboard filter."""
     rows = facts.filter_sales(current_facts(spark, root), **FILTER)
-    return rows.join(_fact_categories(spark, root), "category", "left_semi").select(*rows.columns)
+    return rows.join(fact_categories(spark, root), "category", "left_semi").select(*rows.columns)
 
 
 # --- periods and KPIs -------------------------------------------------------
@@ -263,7 +309,7 @@ def kpi_history(spark: SparkSession, root: str) -> DataFrame:
 def filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The four KPIs over the dashboard's filtered slice."""
     sliced = facts.filter_cube(cube(spark, root), **FILTER).join(
-        _fact_categories(spark, root), "category", "left_semi"
+        fact_categories(spark, root), "category", "left_semi"
     )
     return kpi.latest_kpis(sliced)
 
@@ -377,6 +423,11 @@ _SIX = quoted(labels.ALL_CATEGORIES)
 _NON_FOOD = quoted(labels.NON_FOOD_CATEGORIES)
 _FOOD = quoted([labels.FOOD_CATEGORY])
 
+CURRENT_ROWS_SQL = "SELECT * FROM landed WHERE upload_id IN (SELECT upload_id FROM current_ids)"
+FILTER_CONDITION_SQL = f"""year BETWEEN {FILTER_YEARS[0]} AND {FILTER_YEARS[1]}
+  AND category IN (SELECT fact_category FROM commodity_tree)
+  AND (classification IN ('{labels.PRIMARY_CLASS}', '{labels.OTHER_CLASS}') OR classification IS NULL)"""
+
 VERDICT_CTES = f"""
 hdr AS (
   SELECT upload_id,
@@ -440,7 +491,7 @@ current_ids AS (
   QUALIFY row_number() OVER (PARTITION BY file_name
                              ORDER BY uploaded_at DESC, upload_id DESC) = 1
 ),
-cur AS (SELECT * FROM landed WHERE upload_id IN (SELECT upload_id FROM current_ids)),
+cur AS ({CURRENT_ROWS_SQL}),
 anchor AS (
   SELECT max(period) AS l_p,
          CAST(max(period) - INTERVAL 12 MONTH AS DATE) AS y_p,

@@ -92,9 +92,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike an eager ``checkpoint()``, which runs the plan once to count and again
     to write, the plan runs once; the table survives lost executors.
     """
-    path = f"{shared_root(df.sparkSession)}/stage/{uuid.uuid4().hex}"
+    return materialize_at(df, df.sparkSession)[0]
+
+
+def materialize_at(df: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
+    """The same, with the folder of the table, for those who keep it."""
+    path = f"{shared_root(spark)}/stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int, staged: bool = False) -> DataFrame:
@@ -135,6 +140,12 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(path, length, modificationTime)`` of the files under ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths``: names, sizes and modification times.
 
@@ -142,13 +153,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     reduced to one row in Spark (count and sum of per-file hashes), so a table
     of millions of files never reaches the driver as a listing.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-    )
-    row = listing.agg(
+    row = list_files(spark, paths).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
         F.max("modificationTime").alias("latest"),
