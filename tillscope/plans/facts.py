@@ -59,6 +59,7 @@ def _added_up(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return versions.additive_tables(spark, path, table_path(root, "scan_lines"), SCHEMAS["scan_lines"], builds)
 
 
+@storage.one_look()
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict, reason and row counts of every upload."""
     def build() -> DataFrame:
@@ -97,6 +98,7 @@ def _updated(spark: SparkSession, root: str, name: str, chosen, rows) -> tuple[v
     return table, table.update(storage.input_fingerprint(spark, _inputs(root)), held, rows)
 
 
+@storage.one_look()
 def landed_table(spark: SparkSession, root: str) -> tuple[versions.UploadTable, dict]:
     """The facts of all accepted uploads, version by version."""
     def rows(ids: DataFrame, periods: list[str]) -> DataFrame:
@@ -108,6 +110,7 @@ def landed_table(spark: SparkSession, root: str) -> tuple[versions.UploadTable,
     return _updated(spark, root, "sales_facts", lambda v: v.where("accepted"), rows)
 
 
+@storage.one_look()
 def current_table(spark: SparkSession, root: str) -> tuple[versions.UploadTable, dict]:
     """The facts of each file name's latest accepted upload, version by version."""
     def rows(ids: DataFrame, periods: list[str]) -> DataFrame:
@@ -123,6 +126,7 @@ def current_facts(spark: SparkSession, root: str) -> DataFrame:
     return upsert_latest_uploads(spark, root)
 
 
+@storage.one_look()
 def cube(spark: SparkSession, root: str) -> DataFrame:
     """The monthly cube of the current facts.
 
@@ -134,7 +138,7 @@ def cube(spark: SparkSession, root: str) -> DataFrame:
     last = table.log.read()
     if last is None or last["facts"]["version"] != state["version"]:
         before = last and last["facts"]
-        changed = storage.materialize(current.changes(before, state))
+        changed = current.changes(before, state)
         periods = versions.months_of(changed)
         here = changed.join(current.held(state), "upload_id", "left_semi")
         added = landing.summary_cube(summary(spark, root)).join(here, "upload_id", "left_semi")
@@ -152,6 +156,7 @@ def fact_categories(spark: SparkSession, root: str) -> DataFrame:
 
 # --- landing ----------------------------------------------------------------
 
+@storage.one_look()
 def land_sales_facts(spark: SparkSession, root: str) -> DataFrame:
     """Validate and clean every upload's rows into the facts table (partitioned
     by period) and record rejected uploads in a quarantine table."""

@@ -8,12 +8,14 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import hashlib
 import json
 import os
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +142,24 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+# Fingerprints taken within a ``one_look`` block.
+_looked: ContextVar[dict | None] = ContextVar("looked", default=None)
+
+
+@contextlib.contextmanager
+def one_look():
+    """Within this block (or a function with this decorator) the files of an input are
+    listed once, so all tables brought up to date in it follow the same listing."""
+    if _looked.get() is not None:
+        yield
+        return
+    token = _looked.set({})
+    try:
+        yield
+    finally:
+        _looked.reset(token)
+
+
 def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(path, length, modificationTime)`` of the files under ``paths``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
@@ -153,12 +173,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     reduced to one row in Spark (count and sum of per-file hashes), so a table
     of millions of files never reaches the driver as a listing.
     """
+    looked = _looked.get()
+    if looked and tuple(paths) in looked:
+        return looked[tuple(paths)]
     row = list_files(spark, paths).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
         F.max("modificationTime").alias("latest"),
     ).first()
-    return f"{row['n']}-{row['h']}-{row['latest']}"
+    found = f"{row['n']}-{row['h']}-{row['latest']}"
+    if looked is not None:
+        looked[tuple(paths)] = found
+    return found
 
 
 MARKER_SCHEMA = "fingerprint string, schema string, columns string"

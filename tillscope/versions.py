@@ -97,8 +97,11 @@ class UploadTable(MonthTable):
         return self.spark.read.schema(HELD_SCHEMA).parquet(state["held"])
 
     def changes(self, before: dict | None, after: dict) -> DataFrame:
-        """``(upload_id, periods)`` of the uploads that differ between two versions."""
-        return _differing(self.held(before), self.held(after))
+        """``(upload_id, periods)`` of the uploads that differ between two versions, with
+        the months they have rows in before or after."""
+        if not before:
+            return self.held(after).select("upload_id", "periods")
+        return storage.materialize(_differing(self.held(before), self.held(after)))
 
     def update(self, source: str, held: Callable[[], DataFrame], rows: Callable[[DataFrame, list[str]], DataFrame]) -> dict:
         """Bring the table up to ``held()`` and return the state of the last version.
@@ -111,14 +114,15 @@ class UploadTable(MonthTable):
         if last and last["source"] == source:
             return last
         now, folder = storage.materialize_at(held(), self.spark)
-        changed = storage.materialize(_differing(self.held(last), now))
+        changed = self.changes(last, {"held": folder})
         periods = months_of(changed)
         both = None
-        if periods:
-            ids = changed.select("upload_id")
-            both = rows(storage.materialize(now.join(ids, "upload_id", "left_semi").select("upload_id")), periods).select(*self.columns)
-            if last:
-                both = both.unionByName(self.read(last, periods).join(ids, "upload_id", "left_anti"))
+        if periods and not last:
+            both = rows(now.select("upload_id"), periods).select(*self.columns)
+        elif periods:
+            come = storage.materialize(now.join(changed, "upload_id", "left_semi").select("upload_id"))
+            kept = self.read(last, periods).join(changed, "upload_id", "left_anti")
+            both = rows(come, periods).select(*self.columns).unionByName(kept)
         return self.replace(last, periods, both, source=source, held=folder)
 
 
