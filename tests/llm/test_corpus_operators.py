@@ -268,6 +268,42 @@ def test_languages_on_held_out_documents(labelled):
     assert language.identify_languages(labelled.limit(0)).count() == 0
 
 
+def test_code_lengths_equal_counted_contexts(monkeypatch):
+    monkeypatch.setattr(language, "LEAST_SEEN", 2)
+    rng, order = random.Random(9), language.ORDER
+    texts = {"a": [prose(rng, 80), "über die hunde"], "b": ["".join(rng.choices("abcé ", k=900)), ""]}
+    trees = language.ContextTrees(texts)
+
+    def code_length(lang: str, text: str) -> float:
+        data = b" " * order + (b" " * order).join(t.encode() for t in texts[lang])
+        seen: dict[bytes, dict[int, int]] = {}
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                own = seen.setdefault(data[i - k : i], {})
+                own[data[i]] = own.get(data[i], 0) + 1
+        seen = {c: {b: n for b, n in own.items() if n >= 2 or not c} for c, own in seen.items()}
+        data, bits = b" " * order + text.encode(), 0.0
+        for i in range(order, len(data)):
+            for k in range(order, -1, -1):
+                if own := seen.get(data[i - k : i]):
+                    total = sum(own.values()) + len(own)
+                    bits += np.log2(total / own.get(data[i], len(own)))
+                    if data[i] in own:
+                        break
+            else:
+                bits += 8
+        return bits
+
+    for text in (prose(rng, 20), "abca écab", "die hunde über 中文"):
+        assert np.allclose(trees.score([text])[0], [code_length(lang, text) for lang in "ab"], rtol=1e-5)
+
+
+def test_quality_tells_texts_apart_by_their_words():
+    for a, b in (("A fine essay on history.", "A dumb spams of rubbish."), ("中文很好", "天地玄黄")):
+        assert set(quality.indicators(a).tolist()) != set(quality.indicators(b).tolist())
+    assert quality.indicators(None).tolist() == quality.indicators("").tolist()
+
+
 def test_code_lengths_of_long_texts_add_up(monkeypatch):
     trees = language.ContextTrees({"a": ["abab abba"], "b": ["cdcd dccd"]})
     whole = trees.score(["abcd" * 500, None, "", "ba"])

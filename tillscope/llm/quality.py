@@ -4,14 +4,17 @@ A text is a set of n-gram indicators.  Each indicator is scaled by its log-count
 ratio between good and poor training texts, and a linear model with hinge loss is
 fitted to the scaled indicators by dual coordinate descent.
 
-N-grams are taken over the text's *shape*: runs of small letters, capitals, digits
-and white space each count as one symbol, punctuation marks as themselves.  Words
-of good and poor texts are much the same; how they are put together is not.  Words
-that repeat the one before give indicators of their own.
+There are two kinds of n-grams.  Those of words tell what a text says; scripts written
+without spaces count every character as a word.  Those of the text's *shape* tell how it
+is put together: runs of small letters, capitals, digits and white space each count as
+one symbol, punctuation marks as themselves.  Words that repeat the one before give
+indicators of their own.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -48,7 +51,20 @@ def _shape_table() -> np.ndarray:
 SHAPE = _shape_table()
 SYMBOLS = int(SHAPE.max()) + 1
 REPEATS = 10
-FEATURES = sum(SYMBOLS**n for n in range(1, GRAMS + 1)) + REPEATS + 1
+SHAPES = sum(SYMBOLS**n for n in range(1, GRAMS + 1)) + REPEATS + 1
+# Words and pairs of words share this many indicators by their hashes.
+WORDS = 1 << 19
+FEATURES = SHAPES + WORDS
+# Runs of letters, or single characters of Thai, Lao, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0eff\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W\\d_{UNSPACED}]+")
+
+
+def word_indicators(text: str) -> np.ndarray:
+    """Sorted distinct indicator numbers of a text's words and pairs of neighbouring words."""
+    one = np.array([zlib.crc32(w.encode("utf-8")) for w in WORD.findall(text.lower())], np.uint64)
+    two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)
+    return np.unique(np.concatenate([one, two]) % np.uint64(WORDS)).astype(np.int64) + SHAPES
 
 
 def indicators(text: str | None) -> np.ndarray:
@@ -66,7 +82,7 @@ def indicators(text: str | None) -> np.ndarray:
     words = data.split()
     same = sum(map(bytes.__eq__, words, words[1:])) if len(words) > 1 else 0
     share = -(-same * REPEATS // max(1, len(words) - 1))
-    found.append(np.array([base + share]))
+    found += [np.array([base + share]), word_indicators(text or "")]
     return np.concatenate(found)
 
 
