@@ -139,11 +139,13 @@ def test_automaton_encodes_like_the_tokenizers_library(spark, docs, texts):
 
     reference, codec = Tokenizer.from_file(jobs.tokenizer_path()), bpe.BpeCodec(spark, jobs.tokenizer_path())
     coded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).withColumn("decoded", codec.decode(F.col("ids")))
+    both = {r["doc_id"]: tuple(r["r"]) for r in docs.select("doc_id", codec.round_trip("text").alias("r")).collect()}
     got = {r["doc_id"]: r for r in coded.collect()}
     for i, text, _ in texts:
         ids = reference.encode(text or "", add_special_tokens=False).ids
         assert got[i]["ids"] == ids
         assert got[i]["decoded"] == reference.decode(ids, skip_special_tokens=False)
+        assert both[i] == (ids, got[i]["decoded"])
     mine, rng = bpe.load_tokenizer(jobs.tokenizer_path()), random.Random(2)
     odd = ["<|endoftext|>it's<|startoftext|>", "ΑΣ ΑΣ.", "İstanbul\x1c²½'ll", "aaaaaaaaaa"]
     odd += ["".join(rng.choices("aeinrsthé'1!\x85 ", k=40)) for _ in range(500)]

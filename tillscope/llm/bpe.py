@@ -202,11 +202,7 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            values, offsets = array("i"), [0]
-            for text in texts:
-                values.extend(shared.value.encode(text.as_py()))
-                offsets.append(len(values))
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(values, np.int32), pa.int32()))
+            return _lists([shared.value.encode(t.as_py()) for t in texts])
 
         return encode_texts(text)
 
@@ -219,3 +215,21 @@ class BpeCodec:
             return pa.array([shared.value.decode(x.values.to_pylist() if x.is_valid else ()) for x in lists], pa.string())
 
         return decode_ids(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct<ids, decoded>`` of whole texts, to check an encoding in one pass."""
+        shared = self.shared
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            coded = [shared.value.encode(t.as_py()) for t in texts]
+            decoded = pa.array([shared.value.decode(ids) for ids in coded], pa.string())
+            return pa.StructArray.from_arrays([_lists(coded), decoded], ["ids", "decoded"])
+
+        return there_and_back(text)
+
+
+def _lists(coded: list[array]) -> pa.ListArray:
+    offsets = pa.array(np.cumsum([0, *map(len, coded)]), pa.int32())
+    values = np.concatenate([np.empty(0, np.int32), *(np.frombuffer(ids, np.int32) for ids in coded)])
+    return pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32()))

@@ -54,12 +54,11 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     codec = bpe.BpeCodec(spark, tokenizer_path())
     return (
         _table(spark, root, "documents")
-        .select("doc_id", codec.encode(F.col("text")).alias("ids"))
-        .select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+        .select("doc_id", codec.round_trip("text").alias("r"))
         .select(
-            "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-            F.sha2(F.encode(F.array_join(F.col("ids").cast("array<string>"), " "), "UTF-8"), 256).alias("ids_sha256"),
-            F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+            "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+            F.sha2(F.encode(F.array_join(F.col("r.ids").cast("array<string>"), " "), "UTF-8"), 256).alias("ids_sha256"),
+            F.sha2(F.encode("r.decoded", "UTF-8"), 256).alias("decoded_sha256"),
         )
     )
 
