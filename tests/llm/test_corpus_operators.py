@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -222,7 +223,7 @@ def test_leaks_are_found_in_any_order(spark, empty):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("coverage", F.lit(0))
     bench = spark.createDataFrame([(9, item), (10, None), (11, "too short"), (12, prose(rng, 30))], "item_id long, text string")
-    assert {tuple(r) for r in decontaminate.find_leaks(docs, bench).collect()} == {(1, 9, 1.0), (2, 9, 1.0)}
+    assert {tuple(r)[:3] for r in decontaminate.find_leaks(docs, bench).collect()} == {(1, 9, 1.0), (2, 9, 1.0)}
     assert {r["doc_id"] for r in decontaminate.remove_leaked(docs, bench).collect()} == {3, 4, 5, 6, 7}
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
     assert decontaminate.find_leaks(empty, bench).count() == 0
@@ -231,9 +232,55 @@ def test_leaks_are_found_in_any_order(spark, empty):
 def test_tiling_prefers_long_runs_and_never_overlaps():
     item = np.arange(1, 21, dtype=np.uint64)
     doc = np.concatenate([item[:12], item[5:], item[:3]])
-    seeds = [(i, j) for i in range(len(doc) - 4) for j in range(16) if (doc[i : i + 5] == item[j : j + 5]).all()]
-    assert decontaminate.tile(doc, item, seeds) == 20
-    assert decontaminate.tile(item[:7], item, [(0, 0), (1, 1), (2, 2)]) == 7
+    assert decontaminate.tile(doc, item) == 20
+    assert decontaminate.tile(item[:7], item) == 7
+
+
+def plain_tiling(doc: list, item: list, least: int) -> int:
+    """Greedy string tiling by its definition: the longest unmarked run first, ties by
+    place in the document, then in the item."""
+    doc, item, covered = list(doc), list(item), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best
+        if n < least:
+            return covered
+        doc[-i : n - i], item[-j : n - j] = ["x"] * n, [None] * n
+        covered += n
+
+
+def test_tiling_equals_its_definition():
+    rng = random.Random(6)
+    for _ in range(150):
+        item = rng.choices(range(1, rng.randint(2, 6)), k=rng.randint(3, 30))
+        doc = rng.choices(range(0, 6), k=rng.randint(0, 20)) + item[rng.randint(0, 9) :] + rng.choices(range(1, 3), k=9)
+        least = rng.randint(2, 5)
+        assert decontaminate.tile(np.array(doc, np.uint64), np.array(item, np.uint64), least) == plain_tiling(doc, item, least)
+
+
+def test_short_items_and_scripts_without_spaces_leak():
+    sentence = "今天天气很好我们去公园散步"
+    index = decontaminate.SeedIndex([(1, "Three short words"), (2, sentence), (3, "สวัสดีครับทุกคน"), (4, ""), (5, "one")])
+    found = lambda text: sorted(leak[0] for leak in index.leaks(text, 0.8))
+    assert found("here are three short, words") == [1]
+    assert found("three words, short") == []
+    assert found(f"他说：{sentence}。") == [2]
+    assert found("我们今天去公园") == []
+    assert found("ก สวัสดีครับทุกคน ข one") == [3, 5]
+    assert found(None) == found("") == []
+
+
+def test_repeated_words_tile_fast():
+    index = decontaminate.SeedIndex([(1, "again " * 200), (2, "again and " * 100)])
+    start = time.perf_counter()
+    assert [leak[:2] for leak in index.leaks("again " * 20_000, 0.8)] == [(1, 1.0)]
+    assert time.perf_counter() - start < 1
 
 
 @pytest.fixture(scope="module")
