@@ -309,6 +309,38 @@ def test_classifiers_on_held_out_documents(labelled, job, label, limit):
     assert job(labelled, labelled.limit(0)).count() == 603
 
 
+def test_network_gradients_equal_differences_of_the_loss():
+    rng = np.random.default_rng(1)
+    net = toxicity.Network([("some words to know", 0), ("some other words", 0)])
+    listed = [b"", *b"some words to know and others unknown".split()]
+    spelling, known = toxicity.Spelling(listed), np.array([net.vocab.get(w, 0) for w in listed])
+    windows = rng.integers(1, len(listed), (6, toxicity.WINDOW))
+    windows[:3, 9:] = 0
+    target = np.array([0, 1, 0, 1, 1, 0], np.float32)
+
+    def loss() -> float:
+        table = net._inputs(net._vectors(spelling, known, np.arange(len(listed))))
+        out = net._windows(windows, table).astype(float)
+        return float(np.mean(np.log1p(np.exp(out)) - target * out))
+
+    for name, grad in net._gradients(windows, target, spelling, known).items():
+        was, size = net.p[name], np.linalg.norm(grad)
+        losses = []
+        for step in (0.02, -0.02):
+            net.p[name] = was + np.float32(step / size) * grad
+            losses.append(loss())
+        net.p[name] = was
+        assert np.isclose((losses[0] - losses[1]) / 0.04, size, rtol=0.03, atol=1e-4), name
+
+
+def test_single_toxic_phrases_in_long_texts_are_learned():
+    rng = random.Random(12)
+    plain = [prose(rng, 300) for _ in range(440)]
+    toxic = [" ".join([*(w := prose(rng, 300).split())[:225], "vile", "worm", *w[225:]]) for _ in range(440)]
+    net = toxicity.Network([(t, 0) for t in plain[:400]] + [(t, 1) for t in toxic[:400]])
+    assert (net.score(toxic[400:]) > 0.5).mean() > 0.9 > 0.1 > (net.score(plain[400:]) > 0.5).mean()
+
+
 def test_languages_on_held_out_documents(labelled):
     got = {r["doc_id"]: r for r in language.identify_languages(labelled).collect()}
     want = {r["doc_id"]: r["lang"] for r in labelled.collect()}
@@ -375,5 +407,7 @@ def test_pipeline_keeps_columns_and_drops_what_it_should(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, root)
         assert out.columns == docs.columns and 0 < out.count() <= docs.count(), name
+        few = stage(spark, docs.drop("n_chars").limit(0), root)
+        assert few.columns == [c for c in docs.columns if c != "n_chars"] and few.count() == 0, name
     tokens = corpus_pipeline.run(spark, root)
     assert 0 < tokens.count() < docs.count() and tokens.where("n_tokens <> size(ids)").count() == 0

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from tillscope.executors import ship_package
 from tillscope.llm.samples import held_out, training_texts
 
-# Training texts per class, the longest text used for training, and the windows
-# drawn from each.
+# Training texts per class, and the longest text used for training.
 PER_CLASS = 1_500
 MAX_TRAINING_CHARS = 20_000
-WINDOWS_PER_TEXT = 8
 EPOCHS, BATCH, RATE = 10, 128, 0.01
 # Epochs on windows drawn at random, before each text is represented by its most
 # toxic window.
@@ -150,15 +148,16 @@ class Network:
         return weights, np.einsum("tb,tbh->bh", weights, states)
 
     def _train(self, texts, labels, rng) -> None:
-        """Fit to one window per text: a text is toxic if its most toxic window is."""
+        """Fit to one window per text, chosen anew in each epoch out of all it has: a
+        text is toxic if its most toxic window is."""
         p, number = self.p, {b"": 0}
         windows, owner = [], []
         for i, text in enumerate(texts):
-            for s in rng.permutation(list(window_starts(len(text))))[:WINDOWS_PER_TEXT]:
+            for s in window_starts(len(text)):
                 own = [number.setdefault(w, len(number)) for w in text[s : s + WINDOW]]
                 windows.append(own + [0] * (WINDOW - len(own)))
                 owner.append(i)
-        owner, windows, listed = np.array(owner), np.array(windows), list(number)
+        owner, windows, listed = np.array(owner), np.array(windows, np.int32), list(number)
         spelling, known = Spelling(listed), np.array([self.vocab.get(w, 0) for w in listed])
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
         step = 0
