@@ -309,11 +309,11 @@ def derive_period(df: DataFrame) -> DataFrame:
 
 
 def clean_rows(
-    scan_lines: DataFrame, excluded: Sequence[str] = labels.EXCLUDED_SUBCATEGORIES
+    scan_lines: DataFrame, excluded: Sequence[str] = labels.EXCLUDED_SUBCATEGORIES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """First-sheet rows passing the row rules, typed and renamed (no verdict):
     null keys dropped, out-of-scope subcategories removed, year and month
-    coerced, month derived."""
+    coerced, month derived.  Columns in ``carry`` stay as they are."""
     return (
         scan_lines.transform(drop_null_keys, ["kategori", "subkategori"])
         .transform(exclude_labels, "subkategori", excluded)
@@ -333,14 +333,15 @@ def clean_rows(
             F.col("total_quantity").alias("quantity"),
             F.col("kode_outlet").alias("outlet_code"),
             F.col("nama_barang").alias("product_name"),
+            *carry,
         )
     )
 
 
-def land_sales_facts(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def land_sales_facts(rows: DataFrame, uploads: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Clean rows of the uploads listed in ``uploads`` (a one-column
     ``upload_id`` table, typically the accepted ones)."""
-    return rows.join(uploads.select("upload_id"), "upload_id", "left_semi").select(*FACT_COLUMNS)
+    return rows.join(uploads.select("upload_id"), "upload_id", "left_semi").select(*FACT_COLUMNS, *carry)
 
 
 def preview(

@@ -9,7 +9,7 @@ a many-to-one join of each data row to its sheet's header row, then one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope import labels
@@ -163,7 +163,30 @@ SALES_SHEET_COLUMNS = (
 )
 
 
-def sales_rows(workbook_rows: DataFrame) -> DataFrame:
+def _other_columns(names: Column) -> Column:
+    """``(name, pos)`` of the header names that aren't sales columns; of repeated names
+    the leftmost."""
+    known = [F.lit(name) for name, _ in SALES_SHEET_COLUMNS]
+    placed = F.transform(names, lambda name, i: F.struct(name.alias("name"), (i + 1).alias("pos")))
+    return F.filter(
+        placed,
+        lambda c: (c["name"] != "") & ~c["name"].isin(*known) & (F.array_position(names, c["name"]) == c["pos"]),
+    )
+
+
+def _other_values() -> Column:
+    """The filled cells of a row under ``others``, as one object of numbers and texts."""
+    def value(cell: Column) -> Column:
+        number = F.when(cell["kind"] == "n", finite_number(cell["value"]))
+        return F.coalesce(number.cast("variant"), cell["value"].cast("variant"))
+
+    cells = F.transform(
+        "others", lambda c: F.struct(c["name"].alias("name"), value(F.try_element_at("cells", c["pos"])).alias("value"))
+    )
+    return F.to_variant_object(F.map_from_entries(F.filter(cells, lambda c: c["value"].isNotNull())))
+
+
+def sales_rows(workbook_rows: DataFrame, extra: bool = False) -> DataFrame:
     """Typed first-sheet data rows of decoded workbooks, in the layout of the
     landed first-sheet rows (``upload_id, row_num, tahun, ..., loaded_at``).
 
@@ -171,13 +194,15 @@ def sales_rows(workbook_rows: DataFrame) -> DataFrame:
     a column missing from the header is null, and so are empty texts and, in a
     number column, cells that aren't numbers.  Amounts round half away from zero.
     Each data row joins its own upload's header row, one to one, so no pairs are
-    formed.
+    formed.  With ``extra``, a ``VARIANT`` column of that name holds all other columns.
     """
     first = workbook_rows.filter(F.col("sheet_pos") == 0)
     header = first.filter(F.col("row_pos") == 0).select(
         "upload_id",
         F.transform(F.col("cells"), lambda c: normalized_name(c["value"])).alias("names"),
     )
+    if extra:
+        header = header.withColumn("others", _other_columns(F.col("names")))
     data = first.filter(F.col("row_pos") > 0).select("upload_id", "row_pos", "cells")
 
     def column(name: str, type_: str):
@@ -192,4 +217,5 @@ def sales_rows(workbook_rows: DataFrame) -> DataFrame:
         F.col("row_pos").alias("row_num"),
         *[column(name, type_) for name, type_ in SALES_SHEET_COLUMNS],
         F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+        *([_other_values().alias("extra")] if extra else []),
     )
