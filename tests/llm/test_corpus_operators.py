@@ -180,6 +180,12 @@ def test_repeated_substrings_equal_brute_force(spark, docs, texts, empty):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(docs):
+    removed = substrings.remove_repeats(docs)
+    removed.collect()
+    assert "ReusedExchange" in removed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_rules_equal_a_check_of_every_rule(spark):
     hosts = ["com", "a.com", "example.com", "www.example.com", "wwwexample.com", "x.net", "net", "org", "EXAMPLE.com", ""]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/1?q=/es/", "/es/a#b", "/fr/", "?x=://net/es/")]
