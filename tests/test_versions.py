@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tables import SCHEMAS, header_row, sales_row, upload, write_table, write_tables
+from tillscope import storage, versions
 from tillscope.plans import adjusted, facts
 
 # File, minute of arrival and (year, month, amount) rows; a null month rejects the upload.
@@ -96,3 +97,16 @@ def test_a_changed_file_is_read_again(spark, tmp_path):
     path = f"{landing.root}/scan_lines.parquet/part-1.parquet"
     pq.write_table(pa.Table.from_pylist(rows_of(1)[:1], schema=SCHEMAS["scan_lines"]), path)
     assert [r.amount for r in facts.cube(spark, landing.root).collect()] == [5]
+
+
+def test_months_are_written_where_their_rows_are(spark, tmp_path):
+    table = versions.MonthTable(spark, str(tmp_path), "period date, amount int")
+    months = ["2023-01-01", "2023-02-01"]
+    # Made-up amounts in three tasks, each with rows of both months.
+    rows = spark.range(0, 600, 1, 3).selectExpr("if(id % 2 = 0, date'2023-01-01', date'2023-02-01') AS period", "int(id) AS amount")
+    before = spark.conf.get(storage.OPEN_FILES_CONF)
+    table.replace(None, months, rows)
+    assert spark.conf.get(storage.OPEN_FILES_CONF) == before
+    assert content(table.read()) == content(rows)
+    # A shuffle by month would leave one file for each.
+    assert [len(list(tmp_path.glob(f"data/*/period={m}/*.parquet"))) for m in months] == [3, 3]

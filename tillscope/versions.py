@@ -76,7 +76,9 @@ class MonthTable:
         if periods:
             name = f"u{uuid.uuid4().hex}"
             folder = f"{self.path}/data/written={name}"
-            rows.hint("rebalance", "period").sortWithinPartitions("period").write.partitionBy("period").parquet(folder)
+            # Each task adds a file to its months, so no row is shuffled or sorted.
+            with storage.side_by_side(self.spark):
+                rows.write.partitionBy("period").parquet(folder)
             written = self.spark.read.schema(self.schema).parquet(folder).select(F.col("period").cast("string")).distinct()
             months |= {r["period"]: name for r in written.collect()}
         return self.log.publish(last["version"] + 1, {"months": months, **about})
