@@ -82,3 +82,19 @@ def test_classification_filter_matches_null_only_through_a_null_member(spark):
     assert keep(["SPE"]) == ["SPE"]
     assert keep([]) == []
     assert keep(None) == ["", "SPE", "spe"]
+
+
+def test_preview_ranks_only_the_blocks_it_starts_in(spark):
+    size = landing.PREVIEW_BLOCK
+    # Made-up row numbers: a long upload, one with a gap and a copy, a short one, and odd ones.
+    numbers = {1: [*range(5000)], 2: [3, 9 * size, 9 * size, *range(20 * size, 30 * size)], 3: [7 * size], 4: [None, None, 1, 2, 900], None: [5, 6]}
+    rows = [(u, k) for u, ks in numbers.items() for k in ks]
+    blocks = spark.createDataFrame([(u, None if k is None else k // size) for u, k in rows], "upload_id long, block long")
+    assert _rows(landing.first_blocks(blocks, 3)) == Counter([(1, 0), (2, 0), (2, 9), (3, 7), (4, None), (4, 0), (None, 0)])
+
+    columns = "tahun double, bulan double, kategori string, subkategori string, klasifikasi string, total_expenditure decimal(18,2), " \
+        "total_quantity decimal(18,2), kode_outlet string, nama_barang string"
+    lines = spark.createDataFrame([(u, k, 2023.0, 1.0, "c", "s", None, None, None, None, None) for u, k in rows], "upload_id long, row_num int, " + columns)
+    got = landing.preview(lines, 3).select("upload_id", "pos", "row_num")
+    first = {u: sorted(ks, key=lambda k: -1 if k is None else k)[:3] for u, ks in numbers.items()}
+    assert _rows(got) == Counter((u, i, k) for u, ks in first.items() for i, k in enumerate(ks, 1))

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope import labels
+from tillscope import labels, storage
 from tillscope.functions.text import normalized_name
 
 FACT_SCHEMA = (
@@ -344,6 +344,20 @@ def land_sales_facts(rows: DataFrame, uploads: DataFrame, carry: Sequence[str] =
     return rows.join(uploads.select("upload_id"), "upload_id", "left_semi").select(*FACT_COLUMNS, *carry)
 
 
+# A preview first counts rows by blocks of this many row numbers.
+PREVIEW_BLOCK = 64
+# Blocks that previews start in (a few for each upload) are broadcast up to this many.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+
+def first_blocks(kept: DataFrame, n: int) -> DataFrame:
+    """``(upload_id, block)``: the blocks that hold each upload's first ``n`` rows, from
+    rows that name their ``block``.  A null block comes first, as null row numbers do."""
+    before = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = kept.groupBy("upload_id", "block").count()
+    return counts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).filter(F.col("before") < n).select("upload_id", "block")
+
+
 def preview(
     scan_lines: DataFrame,
     n: int = 10,
@@ -351,13 +365,16 @@ def preview(
 ) -> DataFrame:
     """First ``n`` rows of each upload that pass the key and scope rules, by row number.
 
-    A rank filter on a window lets Spark cut each group to ``n`` rows before
-    the shuffle, so a large upload never reaches one task whole.
+    Counts per block of row numbers tell which blocks hold an upload's first ``n``
+    rows.  Only the rows of those blocks are sorted and ranked, so the memory of a task
+    depends on its number of uploads and not on their length.
     """
-    r = _row_rules(excluded)
+    kept = scan_lines.filter(_row_rules(excluded)["kept"]).withColumn("block", F.floor(F.col("row_num") / PREVIEW_BLOCK))
+    first = first_blocks(kept, n).toDF("first_upload", "first_block")
+    in_first = F.col("upload_id").eqNullSafe(F.col("first_upload")) & F.col("block").eqNullSafe(F.col("first_block"))
     w = Window.partitionBy("upload_id").orderBy("row_num")
     return (
-        scan_lines.filter(r["kept"])
+        kept.join(storage.bounded_broadcast(first, MAX_BROADCAST_BLOCKS), in_first, "left_semi")
         .withColumn("pos", F.row_number().over(w))
         .filter(F.col("pos") <= n)
         .select(
