@@ -4,13 +4,15 @@ must equal the batch jobs over the same rows."""
 from __future__ import annotations
 
 import os
+import pathlib
 from collections import Counter
 
 import pytest
 
 from tables import header_row, sales_row, sheet_rows, upload, write_table, write_tables
-from tillscope import labels, streaming
+from tillscope import labels, storage, streaming
 from tillscope.plans import facts as batch_facts
+from tillscope.plans import streams
 from tillscope.plans import wide_sheets as batch_sheets
 from tillscope.sources.tables import SCHEMAS
 
@@ -114,3 +116,17 @@ def test_comparison_stream_uses_rows_from_every_batch(spark, setup):
     got = _rows(streaming.streamed_comparison(spark, f"{out}/cmp"))
     assert got == _rows(batch_sheets.compare_indices(spark, tables))
     assert sum(got.values()) == 6
+
+
+def test_waiting_files_are_one_batch(spark, tmp_path):
+    """Files that wait together share the fixed cost of a batch."""
+    root = write_tables(str(tmp_path / "tables"), FILES, [], [header_row(i) for i in (1, 2, 3, 4)])
+    for name, parts in (("scan_lines", ARRIVALS), ("workbook_rows", SHEET_ARRIVALS)):
+        for i, rows in enumerate(parts):
+            write_table(root, name, rows, f"{name}-{i}.parquet")
+    streams.stream_land_sales_facts(spark, root)
+    streams.stream_monthly_by_category(spark, root)
+    streams.stream_compare_indices(spark, root)
+    out = pathlib.Path(storage.stream_root(spark, root).removeprefix("file:"))
+    for folder in ("fact_landing/out/staged", "monthly_cube/out/stats", "index_comparison/out/versions"):
+        assert [p.name for p in (out / folder).glob("batch_id=*")] == ["batch_id=0"]

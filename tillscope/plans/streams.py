@@ -19,13 +19,21 @@ from tillscope.plans import wide_sheets as wide_sql
 from tillscope.sources.tables import read_table
 
 
+# Waiting files up to this many bytes together are processed as one micro-batch.
+BATCH_BYTES = 8 << 30
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` in ``root`` as a stream of its files: those named
-    ``<name>*.parquet``, and the part files where such a name is a folder."""
+    ``<name>*.parquet``, and the part files where such a name is a folder.
+
+    A micro-batch takes all files that wait, up to ``BATCH_BYTES``: its fixed cost
+    (verdicts, months and tables brought up to date) then doesn't grow with their number.
+    """
     schema = read_table(spark, root, name).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{root}/{name}*.parquet")
     )
 
