@@ -120,6 +120,7 @@ def test_comparison_stream_uses_rows_from_every_batch(spark, setup):
 
 def test_waiting_files_are_one_batch(spark, tmp_path):
     """Files that wait together share the fixed cost of a batch."""
+    sheets = [r for b in SHEET_ARRIVALS for r in b]
     root = write_tables(str(tmp_path / "tables"), FILES, [], [header_row(i) for i in (1, 2, 3, 4)])
     for name, parts in (("scan_lines", ARRIVALS), ("workbook_rows", SHEET_ARRIVALS)):
         for i, rows in enumerate(parts):
@@ -130,3 +131,7 @@ def test_waiting_files_are_one_batch(spark, tmp_path):
     out = pathlib.Path(storage.stream_root(spark, root).removeprefix("file:"))
     for folder in ("fact_landing/out/staged", "monthly_cube/out/stats", "index_comparison/out/versions"):
         assert [p.name for p in (out / folder).glob("batch_id=*")] == ["batch_id=0"]
+    # Each bucket of uploads gets one file, however many tasks had rows of it.
+    buckets = {p.parent for p in (out / "index_comparison/out/rows").glob("bucket=*/*/*.parquet")}
+    assert len(buckets) == len({r["upload_id"] for r in sheets} | {1, 2, 3, 4})
+    assert len(list((out / "index_comparison/out/rows").glob("bucket=*/*/*.parquet"))) == len(buckets)

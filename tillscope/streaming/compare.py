@@ -22,6 +22,9 @@ from tillscope.streaming.sinks import overwrite_partitions, read_or_empty, with_
 # uploads of one batch reads only their buckets, not every staged row.
 UPLOAD_BUCKETS = 256
 
+# The list of latest versions, one row per upload, is broadcast up to this many rows.
+MAX_BROADCAST_VERSIONS = 2_000_000
+
 COMPARISON_SCHEMA = (
     "upload_id bigint, series string, period date, sales_index double, "
     "benchmark_index double, year int, month int, batch_id bigint"
@@ -54,7 +57,9 @@ def index_comparison_stream(
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.withColumn("bucket", _bucket()).persist()
-        overwrite_partitions(with_batch(batch, batch_id), paths["rows"], ["bucket", "batch_id"])
+        # One task writes a bucket, so a batch adds a file to each and not one per task.
+        by_bucket = with_batch(batch, batch_id).repartition("bucket")
+        overwrite_partitions(by_bucket, paths["rows"], ["bucket", "batch_id"])
         touched = batch.select("upload_id", "bucket").distinct()
         overwrite_partitions(
             with_batch(touched.select("upload_id"), batch_id), paths["versions"], ["batch_id"]
@@ -81,6 +86,8 @@ def streamed_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
     versions = read_or_empty(spark, paths["versions"], "upload_id bigint, batch_id bigint")
     latest = versions.groupBy("upload_id").agg(F.max("batch_id").alias("batch_id"))
     cmp = read_or_empty(spark, paths["comparison"], COMPARISON_SCHEMA)
+    # Without this the comparison itself may be broadcast, being small as files.
+    latest = storage.bounded_broadcast(latest, MAX_BROADCAST_VERSIONS)
     return cmp.join(latest, ["upload_id", "batch_id"]).select(
         "upload_id", "series", "period", "sales_index", "benchmark_index", "year", "month"
     )
