@@ -153,6 +153,26 @@ def test_automaton_encodes_like_the_tokenizers_library(spark, docs, texts):
     assert [list(mine.encode(t)) for t in odd] == [e.ids for e in reference.encode_batch(odd, add_special_tokens=False)]
 
 
+class CountedLookups(dict):
+    n = 0
+
+    def get(self, key, default=None):
+        self.n += 1
+        return super().get(key, default)
+
+
+def test_words_are_encoded_without_trying_all_their_parts():
+    tokenizer, rng = bpe.load_tokenizer(jobs.tokenizer_path()), random.Random(7)
+    words = ["".join(rng.choices(SYLLABLES, k=8)) for _ in range(300)]
+    plain, tokenizer.vocab = tokenizer.vocab, CountedLookups(tokenizer.vocab)
+    try:
+        coded = [tokenizer.encode_word(w) for w in words]
+        assert tokenizer.vocab.n < 3 * sum(map(len, words))
+    finally:
+        tokenizer.vocab = plain
+    assert [tokenizer.decode(ids).replace(" ", "") for ids in coded] == [w + tokenizer.end for w in words]
+
+
 def plain_removal(rows: list[tuple]) -> dict[int, tuple]:
     size, first, out = substrings.LENGTH, {}, {}
     coded = sorted((i, (t or "").encode()) for i, t, _ in rows)

@@ -8,8 +8,9 @@ Afterwards the automaton accepts exactly one token sequence per word, the one
 byte-pair encoding gives.  States that let the same tokens follow are merged, and
 so are tokens that may follow the same states.
 
-A word is encoded in one pass over its symbols: each prefix has one accepted
-sequence, hence one state, and the table tells which tokens may leave it.
+A word is encoded by following the automaton from its start, longest tokens first.
+Each prefix has one accepted sequence, hence one state, so a place in the word that
+turns out to lead nowhere is never tried again.
 Decoding emits the label of each arc.
 """
 
@@ -29,9 +30,12 @@ from pyspark.sql import functions as F
 
 from tillscope.executors import ship_package
 
-# Encoded words kept per Python worker.  The table is emptied when full, so its
-# memory stays bounded on any text.
+# Encoded words kept per Python worker, and the longest that are.  The table is
+# emptied when full, so its memory stays bounded on any text.
 CACHED_WORDS = 200_000
+CACHED_LENGTH = 64
+# Symbols looked at to tell how long the next token of a word can be.
+PREFIX = 4
 
 
 def byte_symbols() -> list[str]:
@@ -87,6 +91,22 @@ def compile_merges(vocab: dict[str, int], merges: list, end: str):
     return state.tolist(), arc.tolist(), blocked.shape[1], blocked.tobytes()
 
 
+class _Known(dict):
+    """Results by key, made by ``make`` when first asked for."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        made = self.make(key)
+        if len(key) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[key] = made
+        return made
+
+
 class Tokenizer:
     """A compiled tokenizer: pre-splitting, the automaton's tables and labels."""
 
@@ -96,7 +116,12 @@ class Tokenizer:
         self.end: str = model.get("end_of_word_suffix") or ""
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.state, self.arc, self.width, self.blocked = compile_merges(self.vocab, merges, self.end)
-        self.longest = max(map(len, self.vocab))
+        # Length of the longest token that starts with ``PREFIX`` given symbols.
+        self.reach: dict[str, int] = {}
+        for token in self.vocab:
+            token = token.removesuffix(self.end)
+            if len(token) >= PREFIX:
+                self.reach[token[:PREFIX]] = max(len(token), self.reach.get(token[:PREFIX], 0))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: t for t, i in (self.vocab | self.special).items()}
         splits = spec["pre_tokenizer"]["pretokenizers"]
@@ -110,7 +135,7 @@ class Tokenizer:
         self.words = regex.compile(self.pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.symbols = byte_symbols()
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Known(self._encode_piece)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("words", "specials", "symbols", "known")}
@@ -121,44 +146,46 @@ class Tokenizer:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Token ids of one pre-split word."""
-        s = "".join(map(self.symbols.__getitem__, word.encode("utf-8")))
-        n, find, end = len(s), self.vocab.get, self.end
+        plain = word.isascii() and word.isalnum()  # stands for itself
+        s = word if plain else "".join(map(self.symbols.__getitem__, word.encode("utf-8")))
+        n, find, end, reach = len(s), self.vocab.get, self.end, self.reach.get
+        whole = find(s + end)
+        if whole is not None:
+            return (whole,)
         state, arc, width, blocked = self.state, self.arc, self.width, self.blocked
-        came: list[tuple[int, int] | None] = [None] * (n + 1)  # start and id of the last token
-        for i in range(n):
-            row = -1
-            if i:
-                if came[i] is None:  # no sequence of inner tokens ends here
-                    continue
-                row = state[came[i][1]] * width
-            if n - i + len(end) <= self.longest:
-                t = find(s[i:] + end)
+        ids, starts = [], []
+        i, row, j = 0, -1, min(n, reach(s[:PREFIX], PREFIX - 1))
+        while True:
+            while j > i:
+                t = find(s[i:j] if j < n else s[i:] + end)
                 if t is not None and (row < 0 or not blocked[row + (arc[t] >> 3)] >> (arc[t] & 7) & 1):
-                    came[n] = (i, t)
                     break
-            for j in range(i + 1, min(n, i + self.longest + 1)):
-                if came[j] is None:
-                    t = find(s[i:j])
-                    if t is not None and (row < 0 or not blocked[row + (arc[t] >> 3)] >> (arc[t] & 7) & 1):
-                        came[j] = (i, t)
-        ids, at = [], n
-        while at:
-            at, t = came[at]
+                j -= 1
+            else:  # nothing may follow here: go on with a shorter token before it
+                ids.pop()
+                i, j = starts.pop(), i - 1
+                row = state[ids[-1]] * width if ids else -1
+                continue
             ids.append(t)
-        return tuple(reversed(ids))
+            if j == n:
+                return tuple(ids)
+            starts.append(i)
+            i, row = j, state[t] * width
+            j = min(n, i + reach(s[i:i + PREFIX], PREFIX - 1))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Token ids, as 32-bit integers, of a piece of text between spaces."""
+        words = self.words.findall(piece)
+        if words == [piece]:
+            return array("i", self.encode_word(piece)).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
 
     def _encode_plain(self, text: str, out: array) -> None:
         text = unicodedata.normalize("NFC", text)
         # Lower-casing goes letter by letter, so a final sigma is not special.
-        words = self.words.findall(text.replace("Σ", "σ").lower())
-        known = self.known
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                ids = known[word] = self.encode_word(word)
-            out.extend(ids)
+        text = text.replace("Σ", "σ").lower()
+        # No word holds a space, and what lies between two spaces often comes again.
+        out.frombytes(b"".join(map(self.known.__getitem__, text.split(" "))))
 
     def encode(self, text: str | None) -> array:
         """Token ids of a whole text; special tokens written out in it count."""
@@ -175,7 +202,10 @@ class Tokenizer:
     def decode(self, ids) -> str:
         """The arc labels of ``ids``, joined by spaces; unknown ids are left out."""
         labels = self.labels
-        return " ".join([labels[i] for i in ids if i in labels])
+        try:
+            return " ".join(map(labels.__getitem__, ids))
+        except KeyError:
+            return " ".join([labels[i] for i in ids if i in labels])
 
 
 @functools.cache
